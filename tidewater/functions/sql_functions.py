@@ -33,13 +33,14 @@ def register_name_functions(spark: SparkSession) -> None:
     spark.sql(FUN_SQL)
 
 
-def count_rows(values: pd.Series) -> int:
-    """Rows of the group, NULL values included (the values themselves are not inspected)."""
-    return int(len(values))
-
-
 def register_count_same_name(spark: SparkSession) -> None:
     """Register the aggregate ``CountSameName(x)``."""
+
+    # Defined here so that it is shipped to the workers by value.
+    def count_rows(values: pd.Series) -> int:
+        """Rows of the group, NULL values included (the values themselves are not inspected)."""
+        return int(len(values))
+
     spark.udf.register("CountSameName", F.pandas_udf(count_rows, T.IntegerType()))
 
 
