@@ -263,3 +263,88 @@ def keyed_line_stream_ops(spark: SparkSession, tables_dir: str, prefix: str = "a
             "running_totals": token_totals(lines),
         }
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what the jobs
+# above return. ``TRIM_CHARS`` lists the code points U+0000 to U+0020.
+TRIM_CHARS = "(" + " || ".join(f"chr({code})" for code in range(0x21)) + ")"
+
+FIRST_LANDING_SQL = """
+lines AS (
+  SELECT path, line_no, modified, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY path, line_no ORDER BY modified, value) AS rn FROM dropped_lines
+  ) WHERE rn = 1
+)"""
+
+SPACE_FIELDS_SQL = (
+    "CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(value, ' '), ' ') END"
+)
+
+PAIRS_OF_LINES_SQL = f"""
+WITH {FIRST_LANDING_SQL},
+fields AS (SELECT *, {SPACE_FIELDS_SQL} AS f FROM lines),
+pairs AS (
+  SELECT path, line_no, modified, value, len(f) AS nf,
+         CASE WHEN len(f) >= 1 THEN trim(f[1], {TRIM_CHARS}) END AS key,
+         CASE WHEN len(f) >= 2 AND regexp_full_match(trim(f[2], {TRIM_CHARS}), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(f[2], {TRIM_CHARS}) AS INTEGER) END AS val,
+         make_timestamp((epoch_us(modified) // 5000000 + 1) * 5000000) AS batch_end
+  FROM fields
+)"""
+
+LINES_TO_PAIRS_SQL = PAIRS_OF_LINES_SQL + "\nSELECT path, line_no, key, val FROM pairs"
+
+MAP_TRIM_SQL = f"WITH {FIRST_LANDING_SQL}\nSELECT path, line_no, trim(value, {TRIM_CHARS}) AS trimmed FROM lines"
+
+FILTER_PREFIX_SQL = f"""WITH {FIRST_LANDING_SQL}
+SELECT make_timestamp((epoch_us(modified) // 5000000 + 1) * 5000000) AS batch_end, path, line_no, value
+FROM lines WHERE starts_with(value, 'a 100')"""
+
+BATCH_SUMS_SQL = PAIRS_OF_LINES_SQL + """
+SELECT batch_end, key, CAST(sum(val) AS BIGINT) AS total FROM pairs WHERE key IS NOT NULL GROUP BY batch_end, key"""
+
+BATCH_VALUE_COUNTS_SQL = PAIRS_OF_LINES_SQL + """
+SELECT batch_end, key, val, count(*) AS count FROM pairs WHERE key IS NOT NULL GROUP BY batch_end, key, val"""
+
+BATCH_COUNTS_SQL = f"""WITH {FIRST_LANDING_SQL},
+b AS (SELECT epoch_us(modified) // 5000000 AS n FROM lines),
+ends AS (SELECT range AS n FROM range((SELECT min(n) FROM b), (SELECT max(n) FROM b) + 1))
+SELECT make_timestamp((ends.n + 1) * 5000000) AS batch_end, count(b.n) AS count
+FROM ends LEFT JOIN b ON b.n = ends.n GROUP BY ends.n"""
+
+BATCH_FOLDS_SQL = f"""WITH {FIRST_LANDING_SQL}
+SELECT make_timestamp((epoch_us(modified) // 5000000 + 1) * 5000000) AS batch_end,
+       string_agg(value, '****' ORDER BY modified, path, line_no) AS folded
+FROM lines GROUP BY 1"""
+
+UNION_ALL_SQL = f"""WITH {FIRST_LANDING_SQL}
+SELECT path, line_no, make_timestamp(epoch_us(modified)) AS modified, value FROM lines
+UNION ALL
+SELECT path, line_no, make_timestamp(epoch_us(modified)) AS modified, value FROM lines"""
+
+TRANSFORMED_LINES_SQL = f"""WITH {FIRST_LANDING_SQL}
+SELECT path, line_no, make_timestamp(epoch_us(modified)) AS modified, value FROM lines"""
+
+BATCH_SELF_JOIN_SQL = f"""WITH {FIRST_LANDING_SQL},
+w AS (SELECT make_timestamp((epoch_us(modified) // 5000000 + 1) * 5000000) AS batch_end,
+             trim(value, {TRIM_CHARS}) AS line FROM lines)
+SELECT a.batch_end, a.line, 1 AS left_one, 1 AS right_one
+FROM w a JOIN w b ON a.batch_end = b.batch_end AND a.line = b.line"""
+
+BLOCKLIST_COUNTS_SQL = f"""WITH {FIRST_LANDING_SQL},
+t AS (SELECT trim(value, {TRIM_CHARS}) AS line FROM lines)
+SELECT e.entry, (SELECT count(*) FROM t WHERE t.line = e.entry) AS matches FROM blocklist e"""
+
+BLOCKLISTED_LINES_SQL = f"""WITH {FIRST_LANDING_SQL}
+SELECT make_timestamp((epoch_us(modified) // 5000000 + 1) * 5000000) AS batch_end, path, line_no,
+       trim(value, {TRIM_CHARS}) AS line
+FROM lines WHERE trim(value, {TRIM_CHARS}) IN (SELECT entry FROM blocklist)"""
+
+ACCEPTED_PAIRS_SQL = PAIRS_OF_LINES_SQL + """
+SELECT path, line_no, make_timestamp(epoch_us(modified)) AS modified, key, val
+FROM pairs WHERE nf >= 2 AND key <> '' AND val IS NOT NULL"""
+
+TOKEN_TOTALS_SQL = f"""WITH {FIRST_LANDING_SQL},
+t AS (SELECT unnest({SPACE_FIELDS_SQL}) AS token FROM lines)
+SELECT trim(token, {TRIM_CHARS}) AS token, count(*) AS total FROM t GROUP BY 1"""

@@ -169,3 +169,22 @@ def udaf_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_count_same_name(spark)
     view = _view(read_table(spark, tables_dir, "members").select("name"), "members")
     return spark.sql(COUNT_SAME_NAME_SQL.format(table=view))
+
+
+# Reference SQL (DuckDB dialect) for the members jobs.
+TRIMMED_AGE_SQL = "trim(age, " + "(" + " || ".join(f"chr({code})" for code in range(0x21)) + "))"
+
+MEMBERS_OLDER_THAN_19_SQL = f"""
+SELECT member_id, name, age, gender FROM members
+WHERE regexp_full_match({TRIMMED_AGE_SQL}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND TRY_CAST({TRIMMED_AGE_SQL} AS DOUBLE) > 19
+"""
+
+MEMBER_NAME_COUNTS_SQL = "SELECT name, CAST(count(*) AS INTEGER) AS count FROM members GROUP BY name"
+
+MEMBER_NAME_LENGTHS_SQL = """
+SELECT member_id, name,
+       CAST(length(name) + length(regexp_replace(name, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS name_len,
+       coalesce(name, 'null') || '10~' AS tagged
+FROM members
+"""

@@ -9,7 +9,7 @@ from tidewater.functions.text import SPACE, java_split
 from tidewater.operators.aggregates import fold_text
 from tidewater.operators.batches import sliding_counts, with_sliding_window, zero_filled
 from tidewater.operators.tokens import explode_tokens
-from tidewater.plans.landed import landed_lines
+from tidewater.plans.landed import FIRST_LANDING_SQL, SPACE_FIELDS_SQL, TRIM_CHARS, landed_lines
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -137,3 +137,35 @@ def window_operators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             "reduce_by_key_zeros": window_key_sums_with_zeros(spark, lines, 20, 10),
         }
     )
+
+
+# Reference SQL (DuckDB dialect): one row per window and token occurrence,
+# for epoch-aligned windows of {length} seconds every {slide} seconds.
+WINDOW_TOKENS_TEMPLATE_SQL = f"""WITH {FIRST_LANDING_SQL},
+split AS (SELECT *, {SPACE_FIELDS_SQL} AS f FROM lines),
+raw AS (SELECT path, line_no, modified, unnest(f) AS tok, generate_subscripts(f, 1) AS position FROM split),
+toks AS (
+  SELECT path, line_no, modified, epoch_us(modified) AS us, position, trim(tok, {TRIM_CHARS}) AS token FROM raw
+),
+wt AS (
+  SELECT toks.*, (us // ({{slide}} * 1000000) - r.i) * {{slide}} * 1000000 AS ws
+  FROM toks, range(CAST(ceil({{length}} / {{slide}}) AS BIGINT)) r(i)
+  WHERE us < (us // ({{slide}} * 1000000) - r.i) * {{slide}} * 1000000 + {{length}} * 1000000
+)"""
+
+SLIDING_WINDOW_LINES_SQL = WINDOW_TOKENS_TEMPLATE_SQL.format(length=15, slide=5) + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end, path, line_no,
+       CAST(position AS INTEGER) AS position, token FROM wt"""
+
+WINDOW_VALUE_COUNTS_SQL = WINDOW_TOKENS_TEMPLATE_SQL.format(length=15, slide=5) + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end, token, 1 AS one,
+       count(*) AS count FROM wt GROUP BY ws, token"""
+
+WINDOW_KEY_SUMS_SQL = WINDOW_TOKENS_TEMPLATE_SQL.format(length=21, slide=10) + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 21000000) AS window_end, token,
+       count(*) AS total FROM wt GROUP BY ws, token"""
+
+WINDOW_FOLDS_SQL = WINDOW_TOKENS_TEMPLATE_SQL.format(length=15, slide=5) + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end,
+       string_agg(token, '**' ORDER BY modified, path, line_no, position) AS tokens, count(*) AS total
+FROM wt GROUP BY ws"""
