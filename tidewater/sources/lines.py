@@ -47,8 +47,7 @@ def lines_from_files(files: DataFrame) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every text file of a folder as landed lines (bounded)."""
     files = (
-        spark.read.option("wholetext", "true")
-        .text(folder)
+        spark.read.text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("modified"),
@@ -64,10 +63,10 @@ def read_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     Each file is read whole, so line numbers are exact; the stream's
     checkpoint remembers which paths were read.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder).select(
+    files = reader.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("value").alias("content"),
