@@ -20,7 +20,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tidewater") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "tidewater",
+    driver_memory: str = "12g",
+) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     Python workers of a local session find this package through PYTHONPATH;
@@ -34,6 +39,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task, so it gets the memory.
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
