@@ -9,11 +9,21 @@ def plan_text(df) -> str:
 
 def test_topic_filter_and_projection_reach_the_scan(spark, sf001):
     plan = plan_text(messages.word_count_total(spark, sf001))
-    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,messages)]" in plan or "In(topic" in plan
-    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
+    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,messages)]" in plan
+    # Bodies are read once; replayed copies are found from the key columns alone.
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
+    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
     assert "Python" not in plan
 
 
+def test_message_bodies_are_not_shuffled(spark, sf001):
+    plan = plan_text(messages.word_count_total(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    # Two shuffles: partial word counts, and the record keys; no shuffle carries a body.
+    assert plan.count("Exchange hashpartitioning(") == 2
+    assert "Exchange hashpartitioning(word" in plan
+
+
 def test_blocklist_is_broadcast(spark, sf001):
     plan = plan_text(landed.blocklist_match_counts(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

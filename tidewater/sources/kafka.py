@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import decode_utf8
+from tidewater.operators.joins import bounded_broadcast
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -59,19 +60,31 @@ def in_topics(records: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     return records.where(F.col("topic").isin(unique))
 
 
-def distinct_records(records: DataFrame, columns: list[str | Column]) -> DataFrame:
+def distinct_records(records: DataFrame, columns: list[str | Column], max_broadcast_keys: int = 2_000_000) -> DataFrame:
     """Project the columns a job needs and keep each (topic, partition, offset) once.
 
-    Replayed records are exact copies, so a distinct over a projection that
-    contains the record key removes them. This plans as a hash aggregate with a
-    map-side partial step: copies that meet in one task are merged before the
-    shuffle.
+    Only the small record keys are shuffled: keys seen more than once are
+    found with a hash aggregate over the key columns, and for those keys the
+    first copy (by a row id that is stable for a given scan) is kept. When the
+    set of repeated keys is within ``max_broadcast_keys`` it is broadcast, so
+    message bodies never leave the task that read them and later aggregates
+    combine map-side. Beyond the bound a shuffle join is used instead.
     """
     projected = records.select(*columns)
     missing = [c for c in RECORD_KEY if c not in projected.columns]
     if missing:
         raise ValueError(f"projection must keep the record key, missing {missing}")
-    return projected.distinct()
+    numbered = projected.withColumn("_row", F.monotonically_increasing_id())
+    repeated = (
+        numbered.groupBy(*RECORD_KEY)
+        .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .drop("_copies")
+    )
+    repeated, _ = bounded_broadcast(repeated, max_broadcast_keys)
+    joined = numbered.join(repeated, RECORD_KEY, "left")
+    kept = joined.where(F.col("_first").isNull() | (F.col("_row") == F.col("_first")))
+    return kept.select(*projected.columns)
 
 
 def drop_replayed_stream(records: DataFrame, replay_horizon: str = "1 hour") -> DataFrame:
