@@ -1,5 +1,6 @@
 """Physical plans: filters and projections reach the scan, bounded lists are broadcast, no Python runs."""
 
+from tests.compare import bag
 from tidewater.plans import landed, messages, people
 
 
@@ -7,8 +8,25 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_topic_filter_and_projection_reach_the_scan(spark, sf001):
-    plan = plan_text(messages.word_count_total(spark, sf001))
+def split_reads(spark):
+    """Read files in small splits so the scan has more splits than the session has cores."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+
+
+def reset_reads(spark):
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_topic_filter_and_projection_reach_the_scan(spark, sf001, tmp_path):
+    # Many row groups, so the input counts as large.
+    spark.read.parquet(f"{sf001}/kafka_records.parquet").repartition(32).write.parquet(str(tmp_path / "kafka_records.parquet"))
+    split_reads(spark)
+    try:
+        plan = plan_text(messages.word_count_total(spark, str(tmp_path)))
+    finally:
+        reset_reads(spark)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,messages)]" in plan
     # Bodies are read once; replayed copies are found from the key columns alone.
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
@@ -16,8 +34,15 @@ def test_topic_filter_and_projection_reach_the_scan(spark, sf001):
     assert "Python" not in plan
 
 
-def test_message_bodies_are_not_shuffled(spark, sf001):
-    plan = plan_text(messages.word_count_total(spark, sf001))
+def test_message_bodies_are_not_shuffled(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/kafka_records.parquet").repartition(32).write.parquet(str(tmp_path / "kafka_records.parquet"))
+    split_reads(spark)
+    try:
+        df = messages.word_count_total(spark, str(tmp_path))
+        plan = plan_text(df)
+        assert bag(df.collect()) == bag(messages.word_count_total(spark, sf001).collect())
+    finally:
+        reset_reads(spark)
     assert "BroadcastHashJoin" in plan
     # Two shuffles: partial word counts, and the record keys; no shuffle carries a body.
     assert plan.count("Exchange hashpartitioning(") == 2

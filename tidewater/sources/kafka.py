@@ -63,17 +63,24 @@ def in_topics(records: DataFrame, topics: Iterable[str] | None) -> DataFrame:
 def distinct_records(records: DataFrame, columns: list[str | Column], max_broadcast_keys: int = 2_000_000) -> DataFrame:
     """Project the columns a job needs and keep each (topic, partition, offset) once.
 
-    Only the small record keys are shuffled: keys seen more than once are
-    found with a hash aggregate over the key columns, and for those keys the
-    first copy (by a row id that is stable for a given scan) is kept. When the
-    set of repeated keys is within ``max_broadcast_keys`` it is broadcast, so
-    message bodies never leave the task that read them and later aggregates
-    combine map-side. Beyond the bound a shuffle join is used instead.
+    For large inputs only the small record keys are shuffled: keys seen more
+    than once are found with a hash aggregate over the key columns, and for
+    those keys the first copy (by a row id that is stable for a given scan) is
+    kept. When the set of repeated keys is within ``max_broadcast_keys`` it is
+    broadcast, so message bodies never leave the task that read them and later
+    aggregates combine map-side. Beyond the bound a shuffle join is used.
+
+    An input read in fewer splits than the session has cores is small; it is
+    de-duplicated with a hash distinct instead, whose shuffle also spreads the
+    rows over every core for the work that follows.
     """
     projected = records.select(*columns)
     missing = [c for c in RECORD_KEY if c not in projected.columns]
     if missing:
         raise ValueError(f"projection must keep the record key, missing {missing}")
+    spark = projected.sparkSession
+    if projected.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return projected.distinct()
     numbered = projected.withColumn("_row", F.monotonically_increasing_id())
     repeated = (
         numbered.groupBy(*RECORD_KEY)
