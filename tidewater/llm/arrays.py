@@ -100,10 +100,21 @@ def hashed_words(texts: Texts, fold_case: bool) -> Words:
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` neighbouring hashes, across texts; the last ``length - 1`` places have none."""
-    n = len(hashes) - length + 1
-    if n <= 0:
+    if length > len(hashes):
         return np.zeros(0, np.uint64)
-    total = np.zeros(n, dtype=np.uint64)
-    for k in range(length):
-        total = total * _BASE + hashes[k : k + n]
-    return mixed(total)
+    # Runs of 1, 2, 4, ... hashes are joined as the binary digits of the length ask.
+    joined, have = None, 0
+    power, base, size = hashes, _BASE, 1
+    while True:
+        if length & size:
+            joined = power if joined is None else joined[: len(hashes) - have - size + 1] * base + power[have:]
+            have += size
+        if have == length:
+            return mixed(joined)
+        power = power[:-size] * base + power[size:]
+        base, size = np.uint64(int(base) ** 2 % (1 << 64)), 2 * size
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``starts[i], starts[i] + 1, ...``, ``sizes[i]`` of them, for every i in a row."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
