@@ -29,8 +29,8 @@ def test_topic_filter_and_projection_reach_the_scan(spark, sf001, tmp_path):
         reset_reads(spark)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,messages)]" in plan
     # Bodies are read once; replayed copies are found from the key columns alone.
-    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
-    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,_tmp_metadata_row_index:bigint>" in plan
+    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,_tmp_metadata_row_index:bigint>" in plan
     assert "Python" not in plan
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,6 @@ def subscription_options(
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(unique),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if group_id_prefix:
         options["groupIdPrefix"] = group_id_prefix
@@ -60,28 +60,31 @@ def in_topics(records: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     return records.where(F.col("topic").isin(unique))
 
 
+def _row_id(records: DataFrame) -> Column:
+    """A row's file and place in it, or its number if the rows don't come from files."""
+    try:
+        records.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
 def distinct_records(records: DataFrame, columns: list[str | Column], max_broadcast_keys: int = 2_000_000) -> DataFrame:
     """Project the columns a job needs and keep each (topic, partition, offset) once.
 
-    For large inputs only the small record keys are shuffled: keys seen more
-    than once are found with a hash aggregate over the key columns, and for
-    those keys the first copy (by a row id that is stable for a given scan) is
-    kept. When the set of repeated keys is within ``max_broadcast_keys`` it is
-    broadcast, so message bodies never leave the task that read them and later
-    aggregates combine map-side. Beyond the bound a shuffle join is used.
-
-    An input read in fewer splits than the session has cores is small; it is
-    de-duplicated with a hash distinct instead, whose shuffle also spreads the
-    rows over every core for the work that follows.
+    Only the small record keys are shuffled: keys seen more than once are found
+    with a hash aggregate over the key columns, and for those keys the first
+    copy in the order of the input files is kept. When the set of repeated keys
+    is within ``max_broadcast_keys`` it is broadcast, so message bodies never
+    leave the task that read them and later aggregates combine map-side. Beyond
+    the bound a shuffle join is used. The result does not depend on how the
+    input is split.
     """
     projected = records.select(*columns)
     missing = [c for c in RECORD_KEY if c not in projected.columns]
     if missing:
         raise ValueError(f"projection must keep the record key, missing {missing}")
-    spark = projected.sparkSession
-    if projected.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return projected.distinct()
-    numbered = projected.withColumn("_row", F.monotonically_increasing_id())
+    numbered = records.select(*columns, _row_id(records).alias("_row"))
     repeated = (
         numbered.groupBy(*RECORD_KEY)
         .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_copies"))
@@ -107,8 +110,3 @@ def drop_replayed_stream(records: DataFrame, replay_horizon: str = "1 hour") ->
         .dropDuplicatesWithinWatermark(RECORD_KEY)
         .drop("_ingested")
     )
-
-
-def decoded_text(records: DataFrame, column: str = "value", alias: str = "text") -> DataFrame:
-    """Add the UTF-8 text of a binary record column."""
-    return records.withColumn(alias, decode_utf8(column))

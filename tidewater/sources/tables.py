@@ -18,11 +18,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table as a file stream with its own schema.
 
-    File streams need a folder, so the table's folder is watched with a glob
-    that picks only this table's files.
+    File streams take a folder or a pattern. The pattern used here matches the
+    table's own path only, so one file and a folder of part files both work.
     """
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
