@@ -1,10 +1,11 @@
 """Removing byte strings that an earlier document holds, found on a Burrows-Wheeler transform.
 
 Segments that may share strings are joined to one text and sorted to its
-transform. Starting from single bytes, intervals of equal prefixes are extended
-backward, breadth first, so common prefixes come out by increasing length; an
-interval that shrinks to one suffix is dropped, and the search stops at the
-minimum length. What is left are all sets of positions with an equal string.
+transform, whose symbols are groups of five bytes. Starting from single groups,
+intervals of equal prefixes are extended backward, breadth first, so common
+prefixes come out by increasing length; an interval that shrinks to one suffix
+is dropped, and the search stops at the minimum length. What is left are all
+sets of positions with an equal string.
 """
 
 from __future__ import annotations
@@ -18,35 +19,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import Texts
-from tidewater.llm.repeats import Segments, Windows, covered, repeated_spans, sorted_suffixes
+from tidewater.llm.repeats import Segments, Windows, covered, ordered, repeated_spans, sorted_suffixes
 from tidewater.sources.tables import read_table
 
 LENGTH = 50
 GRAM = 24
-# Ends a segment; no byte has this value.
-END = 256
-
-
-def byte_ranks(text: np.ndarray, reach: int = 7) -> np.ndarray:
-    """The ``reach`` symbols from each place on as one number."""
-    padded = np.concatenate([text, np.zeros(reach, text.dtype)]).astype(np.int64)
-    rank = np.zeros(len(text), dtype=np.int64)
-    for k in range(reach):
-        rank = (rank << 9) | padded[k : k + len(text)]
-    return rank
-
-
-def common_prefixes(transform: np.ndarray, length: int) -> np.ndarray:
-    """For each row of a Burrows-Wheeler transform, a number shared by all rows with the same first ``length`` symbols; 0 if none has them."""
-    source = np.argsort(transform, kind="stable")  # the row that a symbol put in front leads here from
+# Bytes put in front in one step of the search; LENGTH is a multiple of it.
+GROUP = 5
+# Ends a segment; UTF-8 never has this byte.
+END = 0xFF
+
+
+def byte_groups(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of the group of bytes from each place on, and whether it lies within one segment."""
+    padded = np.concatenate([text, np.full(GROUP, END, np.uint8)])
+    group, whole = np.zeros(len(text), dtype=np.uint64), np.ones(len(text), dtype=bool)
+    for k in range(GROUP):
+        part = padded[k : k + len(text)]
+        group = (group << np.uint64(8)) | part
+        whole &= part != END
+    bits = np.uint64(24)  # 40 bits of bytes leave room for the places of 16 million
+    if len(text) >> 24:
+        return np.unique(group, return_inverse=True)[1].astype(np.int32) + 1, whole
+    packed = np.sort((group << bits) | np.arange(len(text), dtype=np.uint64))
+    rank = np.empty(len(text), dtype=np.int32)
+    rank[(packed & np.uint64(0xFFFFFF)).astype(np.int64)] = np.cumsum(np.append(True, np.diff(packed >> bits) != 0))
+    return rank, whole
+
+
+def common_prefixes(transform: np.ndarray, whole: np.ndarray, steps: int) -> np.ndarray:
+    """For each row of a Burrows-Wheeler transform, a number that rows with the same first ``steps`` symbols share; 0 for single ones.
+
+    ``whole`` says, by row, whether its first symbol counts; prefixes with others are left out.
+    """
+    source, _ = ordered(transform, np.zeros_like(transform))  # where a row's string leads without its first symbol
     front = transform[source]
-    inner = front != END
-    new_front = np.diff(front.astype(np.int32), prepend=-1) != 0
-    interval = np.where(inner, front.astype(np.int32) + 1, 0)
-    for _ in range(length - 1):
-        longer = np.where(inner, interval[source], 0)
-        begins = (np.diff(longer, prepend=-1) != 0) | new_front
-        number = np.cumsum(begins, dtype=np.int32)
+    new_front = np.append(True, front[1:] != front[:-1])
+    interval = np.where(whole, front, 0)
+    for _ in range(steps - 1):
+        longer = np.where(whole, interval[source], 0)
+        number = np.cumsum(np.append(True, longer[1:] != longer[:-1]) | new_front, dtype=np.int32)
         alone = np.bincount(number) < 2
         interval = np.where((longer == 0) | alone[number], 0, number)
         if not interval.any():
@@ -57,12 +69,13 @@ def common_prefixes(transform: np.ndarray, length: int) -> np.ndarray:
 def held_earlier(segments: Segments, length: int = LENGTH) -> np.ndarray:
     """Whether the string of ``length`` bytes from each byte on is also in a segment of an earlier document."""
     sizes = segments.sizes + 1
-    text = np.full(int(sizes.sum()), END, dtype=np.uint16)
+    text = np.full(int(sizes.sum()), END, dtype=np.uint8)
     inner = np.ones(len(text), dtype=bool)
     inner[np.cumsum(sizes) - 1] = False
     text[inner] = segments.symbols
-    order = sorted_suffixes(byte_ranks(text), 7, length)
-    interval = common_prefixes(text[order - 1], length)
+    group, whole = byte_groups(text)
+    order = sorted_suffixes(group, GROUP, length)
+    interval = common_prefixes(group[order - GROUP], whole[order], length // GROUP)
     doc = np.repeat(segments.docs, sizes)[order]
     oldest = np.full(int(interval.max(initial=0)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(oldest, interval, doc)

@@ -25,13 +25,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import Texts, mixed, ragged, run_hashes, text_slices
 from tidewater.llm.storage import stored
 
 # Segments are matched in blocks of about this many symbols.
-BLOCK_SYMBOLS = 1 << 20
+BLOCK_SYMBOLS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -160,7 +159,34 @@ def _per_key(keys: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
     return pa.table({"key": pa.array(keys[begins], pa.int64()), name: pa.array(parts, pa.binary())})
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
+HOME_DDL = "home int, key binary, value binary"
+
+
+def _to_homes(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """The keys and their values, one row for each bucket of keys."""
+    rows = [{"home": b} | {k: v.tobytes() for k, v in part.items()} for b, part in _dealt(mixed(keys.view(np.uint64)) % np.uint64(buckets), {"key": keys, "value": values}, buckets)]
+    return pa.Table.from_pylist(rows, schema=pa.schema([("home", pa.int32()), ("key", pa.binary()), ("value", pa.binary())]))
+
+
+def _gathered(name: str, width: int):
+    """One row for each key of a bucket, with all its values."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        values = _joined(table, "value", np.dtype((np.void, width)))
+        return _per_key(_joined(table, "key", np.int64), values, name)
+
+    return gather
+
+
+def _repeated_anchors(buckets: int):
+    return lambda table: _to_homes(*_anchor_places(table), buckets)
+
+
+def _anchor_places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of documents and places in them of anchors found more than once.
+
+    A bucket holds all rows of its anchors.
+    """
     settled = table.filter(table.column("settled"))
     table = table.filter(pc.invert(table.column("settled")))
     hashes, known = _joined(table, "hash", np.uint32), _joined(table, "known", bool)
@@ -169,7 +195,7 @@ def _repeated_anchors(table: pa.Table) -> pa.Table:
     hit = (count > 1) & ~known  # places of known ones come settled
     keys = np.concatenate([_joined(table, "key", np.int64)[hit], _joined(settled, "key", np.int64)])
     places = np.concatenate([_joined(table, "place", np.uint32)[hit], _joined(settled, "place", np.uint32)])
-    return _per_key(keys, places, "places")
+    return keys, places
 
 
 SEGMENT_ROWS = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_())] + [(n, pa.binary()) for n in ("anchor", "symbols", "size", "doc", "key", "place", "known", "spans")])
@@ -182,48 +208,75 @@ def _segments(windows: Windows, buckets: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, docs = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "doc"))
-            places = batch.column("places").to_pylist()
-            for texts in text_slices(batch.column("text"), 8 << 20):
+            places, found = batch.column("places").to_pylist(), []
+            for texts in text_slices(batch.column("text")):
                 symbols, bounds = windows.symbols(texts)
                 hashes = hashes_of(symbols)
                 runs = window_runs(hashes, bounds, windows.length, windows.gram)
-                wanted = [np.frombuffer(b"".join(places[texts.first + i]), dtype=np.uint32).astype(np.int64) + bounds[i] for i in range(len(texts))]
+                wanted = [np.frombuffer(places[texts.first + i], dtype=np.uint32).astype(np.int64) + bounds[i] for i in range(len(texts))]
                 hit = np.zeros(len(symbols) + 1, dtype=bool)
                 hit[np.concatenate(wanted)] = True
                 use = np.flatnonzero(hit[runs.anchor])
-                if not len(use):
-                    continue
-                first, last, text, anchor = runs.first[use], runs.last[use], runs.text[use], runs.hash[use]
-                whole = run_hashes(hashes, windows.length)
-                # A segment's first and last window cover it, so their hashes name it.
-                name = mixed(whole[first] + mixed(whole[last] + (last - first).astype(np.uint64)))
-                doc = docs[texts.first + text]
-                _, example, same, count = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
-                if windows.earlier_only:
-                    oldest = np.full(len(count), np.iinfo(np.int64).max)
-                    np.minimum.at(oldest, same, doc)
-                    settled = doc > oldest[same]
-                    send = np.flatnonzero(~settled)
-                else:
-                    settled = count[same] > 1
-                    send = example
-                start = (first - bounds[text]).astype(np.uint32)
-                size = last - first + windows.length
-                key = keys[texts.first + text]
-                rows = []
-                columns = {"anchor": (anchor[send] >> np.uint64(32)).astype(np.uint32), "first": first[send], "size": size[send].astype(np.uint32), "doc": doc[send], "key": key[send], "place": start[send], "known": settled[send]}
-                for b, part in _dealt((anchor[send] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets), columns, buckets):
-                    part["symbols"] = symbols[ragged(part.pop("first"), part["size"].astype(np.int64))]
-                    rows.append({"bucket": b, "settled": False} | {k: v.tobytes() for k, v in part.items()})
-                spans = np.stack([start, start + size.astype(np.uint32)], axis=1)[settled]
-                for b, part in _dealt(mixed(key[settled].view(np.uint64)) % np.uint64(buckets), {"key": key[settled], "spans": spans}, buckets):
-                    rows.append({"bucket": b, "settled": True} | {k: v.tobytes() for k, v in part.items()})
-                yield pa.RecordBatch.from_pylist(rows, schema=SEGMENT_ROWS)
+                first, last, text = runs.first[use], runs.last[use], runs.text[use]
+                whole, size = run_hashes(hashes, windows.length), last - first + windows.length
+                found.append(
+                    {
+                        # A segment's first and last window cover it, so their hashes name it.
+                        "name": mixed(whole[first] + mixed(whole[last] + size.astype(np.uint64))) if len(use) else runs.hash[:0],
+                        "anchor": runs.hash[use],
+                        "size": size,
+                        "doc": docs[texts.first + text],
+                        "key": keys[texts.first + text],
+                        "place": (first - bounds[text]).astype(np.uint32),
+                        "symbols": symbols[ragged(first, size)],
+                    }
+                )
+            if found:
+                yield pa.RecordBatch.from_pylist(list(_settled(windows, buckets, found)), schema=SEGMENT_ROWS)
 
     return deal
 
 
-def _matched(windows: Windows, kind: np.dtype):
+def _settled(windows: Windows, buckets: int, found: list[dict[str, np.ndarray]]) -> Iterator[dict]:
+    """Rows of spans known to repeat from this batch alone, and of the segments that others must be compared with."""
+    every = {c: np.concatenate([f[c] for f in found]) for c in found[0]}
+    name, doc, key, size, place = (every[c] for c in ("name", "doc", "key", "size", "place"))
+    _, example, same, count = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
+    if windows.earlier_only:
+        oldest = np.full(len(count), np.iinfo(np.int64).max)
+        np.minimum.at(oldest, same, doc)
+        settled = doc > oldest[same]
+        send = np.flatnonzero(~settled)
+    else:
+        settled, send = count[same] > 1, example
+    begin, anchor = np.cumsum(size) - size, every["anchor"][send]
+    sent = {"anchor": (anchor >> np.uint64(32)).astype(np.uint32), "begin": begin[send], "size": size[send].astype(np.uint32), "doc": doc[send], "key": key[send], "place": place[send], "known": settled[send]}
+    for b, part in _dealt((anchor & np.uint64(0xFFFFFFFF)) % np.uint64(buckets), sent, buckets):
+        part["symbols"] = every["symbols"][ragged(part.pop("begin"), part["size"].astype(np.int64))]
+        yield {"bucket": b, "settled": False} | {k: v.tobytes() for k, v in part.items()}
+    spans = np.stack([place, place + size.astype(np.uint32)], axis=1)[settled]
+    for b, part in _dealt(mixed(key[settled].view(np.uint64)) % np.uint64(buckets), {"key": key[settled], "spans": spans}, buckets):
+        yield {"bucket": b, "settled": True} | {k: v.tobytes() for k, v in part.items()}
+
+
+def _later_copies(symbols: np.ndarray, begin: np.ndarray, size: np.ndarray, doc: np.ndarray, earlier_only: bool) -> np.ndarray:
+    """Which segments repeat an equal one in full and are not the first to do so."""
+    later = np.zeros(len(size), dtype=bool)
+    if not len(size):
+        return later
+    factor = mixed(np.arange(int(size.max()), dtype=np.uint64), 5) | np.uint64(1)
+    name = np.add.reduceat(mixed(hashes_of(symbols) * factor[ragged(np.zeros(len(size), np.int64), size)]), begin)
+    order = np.lexsort((doc, name))
+    name, doc = name[order], doc[order]
+    first = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
+    group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(name))))
+    repeats = doc > doc[first][group] if earlier_only else np.arange(len(name)) > first[group]
+    so_far = np.cumsum(repeats)
+    later[order] = repeats & (so_far - (so_far[first] - repeats[first])[group] > 1)
+    return later
+
+
+def _matched(windows: Windows, kind: np.dtype, buckets: int):
     """Spans of repeated windows in one bucket of segments, block by block of anchors."""
 
     def match(table: pa.Table) -> pa.Table:
@@ -235,8 +288,16 @@ def _matched(windows: Windows, kind: np.dtype):
         doc, key = _joined(table, "doc", np.int64), _joined(table, "key", np.int64)
         place, known = _joined(table, "place", np.uint32), _joined(table, "known", bool)
         begin = np.cumsum(size) - size
+        # Copies of a segment after its two oldest repeat in full, like the second, and need no search.
+        spare = _later_copies(symbols, begin, size, doc, windows.earlier_only)
+        keys.append(key[spare])
+        spans.append(np.stack([place[spare], place[spare] + size[spare].astype(np.uint32)], axis=1))
         order = np.argsort(anchor, kind="stable")
-        total, changes = np.cumsum(size[order]), np.append(np.flatnonzero(np.diff(anchor[order])) + 1, len(order))
+        order = order[~spare[order]]
+        changed = np.diff(anchor[order].astype(np.int64), prepend=-1) != 0
+        order = order[~(changed & np.append(changed[1:], True))]  # a segment without a partner has no repeats left
+        total = np.cumsum(size[order])
+        changes = np.append(np.flatnonzero(np.diff(anchor[order])) + 1, len(order))
         at = 0
         while at < len(order):
             limit = (total[at - 1] if at else 0) + BLOCK_SYMBOLS
@@ -259,13 +320,13 @@ def _matched(windows: Windows, kind: np.dtype):
             shift = place[rows][owner].astype(np.int64) - (np.cumsum(sizes) - sizes)[owner]
             keys.append(key[rows][owner])
             spans.append(np.stack([low + shift, high + shift], axis=1).astype(np.uint32))
-        return _per_key(np.concatenate(keys), np.concatenate(spans), "spans")
+        return _to_homes(np.concatenate(keys), np.concatenate(spans), buckets)
 
     return match
 
 
 def repeated_spans(docs: DataFrame, windows: Windows, kind: np.dtype) -> DataFrame:
-    """Add ``spans`` to documents ``(key, doc, text)``: lists of packed uint32 pairs, start and end of repeated spans.
+    """Add ``spans`` to documents ``(key, doc, text)``: packed uint32 pairs, start and end of repeated spans.
 
     ``key`` tells rows apart and ``doc`` is their age, both never NULL; rows with
     an equal key are copies. The number of buckets is that of the session's
@@ -273,33 +334,48 @@ def repeated_spans(docs: DataFrame, windows: Windows, kind: np.dtype) -> DataFra
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = docs.select("key", "text").mapInArrow(_anchors(windows, buckets), ANCHOR_DDL)
-    places = dealt.groupBy("bucket").applyInArrow(_repeated_anchors, "key bigint, places binary")
-    places = stored(places.groupBy("key").agg(F.collect_list("places").alias("places")), "anchors")
+    places = dealt.groupBy("bucket").applyInArrow(_repeated_anchors(buckets), HOME_DDL)
+    places = stored(places.groupBy("home").applyInArrow(_gathered("places", 4), "key bigint, places binary"), "anchors")
     cut = docs.join(places, "key").select("key", "doc", "text", "places").mapInArrow(_segments(windows, buckets), SEGMENT_DDL)
-    spans = cut.groupBy("bucket").applyInArrow(_matched(windows, kind), "key bigint, spans binary")
-    spans = stored(spans.groupBy("key").agg(F.collect_list("spans").alias("spans")), "spans")
+    spans = cut.groupBy("bucket").applyInArrow(_matched(windows, kind, buckets), HOME_DDL)
+    spans = stored(spans.groupBy("home").applyInArrow(_gathered("spans", 8), "key bigint, spans binary"), "spans")
     return docs.join(spans, "key", "left")
 
 
+def ordered(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the order of the pairs ``(high, low)``, numbers up to their count, and the rank of each place's pair."""
+    n = len(high)
+    bits = n.bit_length()
+    if 3 * bits <= 64:  # one sort of plain numbers is many times faster than one of places
+        bits = np.uint64(bits)
+        packed = (((high.astype(np.uint64) << bits) | low.astype(np.uint64)) << bits) | np.arange(n, dtype=np.uint64)
+        packed.sort()
+        order, pair = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), packed >> bits
+        new = np.append(True, pair[1:] != pair[:-1])
+    else:
+        order = np.lexsort((low, high))
+        new = np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))
+    rank = np.empty(n, dtype=np.int32)
+    rank[order] = np.cumsum(new)
+    return order, rank
+
+
 def sorted_suffixes(rank: np.ndarray, reach: int, depth: int) -> np.ndarray:
     """Places in the order of the strings that start there, compared to at least ``depth`` symbols.
 
-    ``rank`` orders the places by their first ``reach`` symbols; each pass doubles that.
+    ``rank`` numbers the places from 1 by their first ``reach`` symbols, fewer than ``depth``.
     """
-    n = len(rank)
     while True:
-        order = np.argsort(rank)
+        rest = np.zeros_like(rank)
+        rest[: max(len(rank) - reach, 0)] = rank[reach:]
+        order, rank = ordered(rank, rest)
+        reach *= 2
         if reach >= depth:
             return order
-        ranked = np.empty(n, dtype=np.int64)
-        ranked[order] = np.cumsum(np.diff(rank[order], prepend=-1) != 0)
-        rest = np.zeros(n, dtype=np.int64)
-        rest[: max(n - reach, 0)] = ranked[reach:]
-        rank, reach = ranked * (n + 1) + rest, 2 * reach
 
 
-def covered(spans: list[bytes] | None, size: int) -> np.ndarray:
+def covered(spans: bytes | None, size: int) -> np.ndarray:
     """Which of ``size`` symbols lie in a span."""
-    pairs = np.frombuffer(b"".join(spans or []), dtype=np.uint32).reshape(-1, 2)
+    pairs = np.frombuffer(spans or b"", dtype=np.uint32).reshape(-1, 2)
     edges = np.bincount(pairs[:, 0], minlength=size + 1) - np.bincount(pairs[:, 1], minlength=size + 1)
     return np.cumsum(edges[:size]) > 0
