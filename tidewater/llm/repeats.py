@@ -126,6 +126,7 @@ def _anchors(windows: Windows, buckets: int):
             hashes, key, place = map(np.concatenate, zip(*found))
             _, example, same, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
             known = count[same] > 1
+            example.sort()  # a document's anchors stay together, which compresses well
             rows = []
             sent = {"hash": (hashes[example] >> np.uint64(32)).astype(np.uint32), "key": key[example], "place": place[example], "known": known[example]}
             for b, part in _dealt((hashes[example] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets), sent, buckets):
@@ -248,9 +249,9 @@ def _settled(windows: Windows, buckets: int, found: list[dict[str, np.ndarray]])
         settled = doc > oldest[same]
         send = np.flatnonzero(~settled)
     else:
-        settled, send = count[same] > 1, example
+        settled, send = count[same] > 1, np.sort(example)
     begin, anchor = np.cumsum(size) - size, every["anchor"][send]
-    sent = {"anchor": (anchor >> np.uint64(32)).astype(np.uint32), "begin": begin[send], "size": size[send].astype(np.uint32), "doc": doc[send], "key": key[send], "place": place[send], "known": settled[send]}
+    sent = {"anchor": (anchor >> np.uint64(32)).astype(np.uint32), "begin": begin[send], "size": size[send].astype(np.uint16), "doc": doc[send], "key": key[send], "place": place[send], "known": settled[send]}
     for b, part in _dealt((anchor & np.uint64(0xFFFFFFFF)) % np.uint64(buckets), sent, buckets):
         part["symbols"] = every["symbols"][ragged(part.pop("begin"), part["size"].astype(np.int64))]
         yield {"bucket": b, "settled": False} | {k: v.tobytes() for k, v in part.items()}
@@ -283,7 +284,7 @@ def _matched(windows: Windows, kind: np.dtype, buckets: int):
         settled = table.filter(table.column("settled"))
         table = table.filter(pc.invert(table.column("settled")))
         keys, spans = [_joined(settled, "key", np.int64)], [_joined(settled, "spans", np.uint32).reshape(-1, 2)]
-        anchor, size = _joined(table, "anchor", np.uint32), _joined(table, "size", np.uint32).astype(np.int64)
+        anchor, size = _joined(table, "anchor", np.uint32), _joined(table, "size", np.uint16).astype(np.int64)
         symbols = _joined(table, "symbols", kind)
         doc, key = _joined(table, "doc", np.int64), _joined(table, "key", np.int64)
         place, known = _joined(table, "place", np.uint32), _joined(table, "known", bool)
