@@ -140,9 +140,10 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample: float = 0.01)
     """
     order = rule_order(with_measures(docs.select("text")), rules, sample)
     kept = [c for c in docs.columns if c != "failed_rule"]
-    split = docs.select(*kept, word_list(F.col("text")).alias("_words"))
-    measures = {m: f(F.col("text"), F.col("_words")) for m, f in MEASURES.items()}
-    return split.select(*kept, first_failure(order, measures).alias("failed_rule"))
+    text = F.col("text")
+    # Bound within one expression, so that a filter on the verdict doesn't split the text once for each rule.
+    verdict = let(word_list(text), lambda words: first_failure(order, {m: f(text, words) for m, f in MEASURES.items()}))
+    return docs.select(*kept, verdict.alias("failed_rule"))
 
 
 def good_documents(docs: DataFrame, **options) -> DataFrame:
