@@ -1,6 +1,7 @@
 """Per-batch operators on small key-value line files built here, with expected results worked out by hand."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -116,3 +117,27 @@ def test_zero_rows_for_seen_tokens(spark):
     for r in got.orderBy("window_end").collect():
         by_token.setdefault(r.token, []).append(r.total)
     assert by_token == {"x": [2, 3, 1, 0, 0, 0], "y": [1, 1, 0, 0, 0, 0], "z": [1, 1]}
+
+
+def results(df, step):
+    return [json.loads(r.result) for r in df.where(F.col("step") == step).collect()]
+
+
+def test_whole_jobs_return_the_rows_of_every_step(spark, tmp_path):
+    lines = [("f", i, T0, v) for i, v in enumerate(["a 100", "b 200", "c 300", "a 100", "b 500", "c 600"], 1)]
+    spark.createDataFrame(lines, "path STRING, line_no INT, modified TIMESTAMP, value STRING").write.parquet(f"{tmp_path}/dropped_lines.parquet")
+    job = landed.keyed_line_stream_ops(spark, str(tmp_path)).cache()
+    assert {r["key"]: r["total"] for r in results(job, "reduce_by_key")} == {"a": 200, "b": 700, "c": 900}
+    assert [r["folded"] for r in results(job, "fold")] == ["a 100****b 200****c 300****a 100****b 500****c 600"]
+    assert [r["count"] for r in results(job, "count")] == [6]
+    assert len(results(job, "self_join")) == 2 * 2 + 4 and len(results(job, "union")) == 12
+    assert {(r["partitions"], r["partition"]) for r in results(job, "repartition")} == {(6, p) for p in range(6)}
+    assert {r["token"]: r["total"] for r in results(job, "running_totals")}["a"] == 2
+    job = windows.window_operators_job(spark, str(tmp_path)).cache()
+    assert [r["count"] for r in results(job, "count")] == [12, 12, 12]
+    assert sorted(r["total"] for r in results(job, "reduce_by_key_until_gone") if r["token"] == "a") == [0, 2, 2]
+
+
+def test_a_batch_is_spread_evenly_and_shown_in_part(spark):
+    shown = landed.spread_batches(make_lines(spark, [f"k {i}" for i in range(20)]), partitions=8, show=16).collect()
+    assert len(shown) == 16 and {r.partitions for r in shown} == {8} and {r.partition for r in shown} == set(range(8))

@@ -1,6 +1,6 @@
 """People jobs on JSON lines and roster lines built here."""
 
-from tidewater.operators.records import person_text, with_person
+from tidewater.operators.records import Person, person_text, record_schema, with_person
 from tidewater.plans import people
 from tidewater.sources.people_json import read_json_lines
 
@@ -78,3 +78,15 @@ def test_json_to_parquet_round_trip(spark, sf001, scratch):
     again = people.json_to_parquet_query(spark, sf001, name=name, target=target)
     expected = people.valid_people(people.people_records(spark, sf001)).where(f"name = '{name}'").count()
     assert again.count() == expected > 0
+
+
+def test_record_class_gives_the_schema_in_name_order():
+    assert record_schema(Person).simpleString() == "struct<age:int,gender:string,id:int,name:string>"
+
+
+def test_people_report_prints_its_schema_and_returns_rows(spark, sf001, capsys):
+    report = people.people_json_report(spark, sf001)
+    assert "_corrupt_record: string" in capsys.readouterr().out
+    names = report.where("step = 'names'").count()
+    assert names == people.people_select_names(spark, sf001).count() > 0
+    assert '"age_plus_one":' in report.where("step = 'age_plus_one'").first().result

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import get_type_hints
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.text import SPACE, java_split, java_trim, strict_int
 
@@ -41,8 +44,29 @@ def pair_reason() -> Column:
     )
 
 
-PERSON_FIELDS = ["id", "name", "gender", "age"]
-PERSON_SCHEMA = "id INT, name STRING, gender STRING, age INT"
+PERSON_SCHEMA = (
+    T.StructType()
+    .add("id", T.IntegerType())
+    .add("name", T.StringType())
+    .add("gender", T.StringType())
+    .add("age", T.IntegerType())
+)
+
+
+@dataclass(frozen=True)
+class Person:
+    """One person of a roster."""
+
+    id: int
+    name: str
+    gender: str
+    age: int
+
+
+def record_schema(record: type) -> T.StructType:
+    """The schema of a record class with 32-bit integer and text properties, in name order."""
+    types = {int: T.IntegerType(), str: T.StringType()}
+    return T.StructType([T.StructField(name, types[kind]) for name, kind in sorted(get_type_hints(record).items())])
 
 
 def with_person(df: DataFrame, text: str = "value") -> DataFrame:

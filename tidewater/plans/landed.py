@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_trim
@@ -95,17 +96,23 @@ def union_of(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.select(*LINE_COLUMNS).unionByName(second.select(*LINE_COLUMNS))
 
 
-def spread_batches(lines: DataFrame, partitions: int = 8, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Spread lines over ``partitions`` partitions and report, per batch and partition, how many landed there.
+def spread_batches(lines: DataFrame, partitions: int = 8, seconds: int = BATCH_SECONDS, show: int = 1000) -> DataFrame:
+    """Deal the lines of each batch over ``partitions`` partitions and show up to ``show`` lines of it.
 
-    ``partitions`` is the partition count each batch is spread over.
+    Returns ``batch_end, partitions, partition, path, line_no, value``:
+    ``partitions`` counts those that got a line, fewer than asked for in a
+    batch with fewer lines.
     """
-    spread = lines.repartition(partitions, "path", "line_no")
-    placed = spread.select(
-        batch_end("modified", seconds).alias("batch_end"), F.spark_partition_id().alias("partition")
+    batch = Window.partitionBy("batch_end")
+    place = F.row_number().over(batch.orderBy("modified", "path", "line_no")) - 1
+    dealt = (
+        lines.withColumn("batch_end", batch_end("modified", seconds))
+        .withColumn("_place", place)
+        .withColumn("partition", F.col("_place") % partitions)
+        .withColumn("partitions", F.max("partition").over(batch) + 1)
     )
-    counted = placed.groupBy("batch_end", "partition").agg(F.count(F.lit(1)).alias("lines"))
-    return counted.select("batch_end", F.lit(partitions).alias("partitions"), "partition", "lines")
+    spread = dealt.where(F.col("_place") < show).repartition("batch_end", "partition")
+    return spread.select("batch_end", "partitions", "partition", "path", "line_no", "value")
 
 
 def identity_with_log(batch: DataFrame) -> DataFrame:
@@ -204,7 +211,7 @@ def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repartition_rows(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
-    """Lines of each batch spread over eight partitions, counted per partition."""
+    """Lines of each batch spread over eight partitions, with the number of partitions used."""
     return spread_batches(landed_lines(spark, tables_dir), partitions)
 
 
@@ -235,19 +242,16 @@ def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transform_lines(landed_lines(spark, tables_dir))
 
 
-def step_sizes(steps: dict[str, DataFrame]) -> DataFrame:
-    """One row per step of a multi-output job: ``step, rows``."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows") for name, df in steps.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def step_rows(steps: dict[str, DataFrame]) -> DataFrame:
+    """All rows of a job with several outputs: ``step`` names the output, ``result`` is its row as JSON."""
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result")
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("step"), as_json) for name, df in steps.items()])
 
 
 def keyed_line_stream_ops(spark: SparkSession, tables_dir: str, prefix: str = "a 100") -> DataFrame:
-    """All per-batch outputs of the watched-folder job, summarised as rows per output."""
+    """All outputs of the watched-folder job for each 5-second batch, as ``step, result``."""
     lines = landed_lines(spark, tables_dir)
-    return step_sizes(
+    return step_rows(
         {
             "cogroup": batch_cogroup(lines),
             "count": batch_counts(spark, lines),

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.sql_functions import (
     COUNT_SAME_NAME_SQL,
@@ -14,8 +13,8 @@ from tidewater.functions.sql_functions import (
 )
 from tidewater.functions.text import decimal_number
 from tidewater.operators.joins import self_join
-from tidewater.plans.landed import step_sizes
-from tidewater.operators.records import person_text, split_accepted, with_person
+from tidewater.plans.landed import step_rows
+from tidewater.operators.records import PERSON_SCHEMA, Person, person_text, record_schema, split_accepted, with_person
 from tidewater.session import fresh_subdir
 from tidewater.sources.people_json import CORRUPT, read_json_lines
 from tidewater.sources.tables import read_table
@@ -23,12 +22,6 @@ from tidewater.sources.tables import read_table
 PEOPLE_COLUMNS = ["age", "gender", "name", "tags"]
 
 
-def _view(df: DataFrame, stem: str) -> str:
-    name = f"{stem}_{uuid.uuid4().hex[:8]}"
-    df.createOrReplaceTempView(name)
-    return name
-
-
 def people_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON-lines export parsed with an inferred schema, corrupt lines kept."""
     return read_json_lines(spark, read_table(spark, tables_dir, "people_json"), "value")
@@ -55,25 +48,26 @@ def name_self_join(people: DataFrame) -> DataFrame:
     return joined.select(*[f"l_{c}" for c in cols], *[f"r_{c}" for c in cols])
 
 
-def typed_roster(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Roster lines typed as ``id, name, gender, age``; rejected lines go to a quarantine folder."""
+def typed_roster(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, schema: StructType = PERSON_SCHEMA
+) -> DataFrame:
+    """Roster lines as people of the given schema; rejected lines go to a quarantine folder."""
     checked = with_person(read_table(spark, tables_dir, "roster_lines"))
     accepted, rejected = split_accepted(
         checked, "reason", ["id", "name", "gender", "age"], ["path", "line_no", F.col("value").alias("raw"), "reason"]
     )
     target = quarantine_dir or fresh_subdir(spark, "roster-quarantine")
     rejected.write.mode("overwrite").parquet(target)
-    return accepted
+    return accepted.to(schema)
 
 
 # Jobs over the tables folder.
 
 
-def people_json_scan(spark: SparkSession, tables_dir: str, show_schema: bool = False) -> DataFrame:
-    """The people export with its inferred schema; malformed lines in ``_corrupt_record``."""
+def people_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The people export; its inferred schema is printed, malformed lines are in ``_corrupt_record``."""
     people = people_records(spark, tables_dir)
-    if show_schema:
-        people.printSchema()
+    people.printSchema()
     return people
 
 
@@ -114,40 +108,39 @@ def json_to_parquet_query(spark: SparkSession, tables_dir: str, name: str = "And
 def json_strings_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A people table made from a distributed collection of JSON strings, selected with SQL."""
     people = read_json_lines(spark, read_table(spark, tables_dir, "people_json").select("value"), "value")
-    return spark.sql(f"SELECT * FROM {_view(people, 'people')}")
+    return spark.sql("SELECT * FROM {people}", people=people)
 
 
-def people_json_report(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
-    """The whole people report: rows and schema, names, age plus one, the age filter, counts per age
-    and the self-join on name, summarised as one row per step with its row count."""
-    people = people_records(spark, tables_dir).cache()
+def people_json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole people report: shows rows and schema, and returns the rows of every step as ``step, result``."""
+    folder = fresh_subdir(spark, "people-report")
+    people_records(spark, tables_dir).write.parquet(folder)  # parsed once for all steps
+    people = spark.read.parquet(folder)
+    people.printSchema()
+    people.show()
     valid = valid_people(people)
-    steps = {
-        "rows": people,
-        "names": people.select("name"),
-        "age_plus_one": with_age_plus_one(people).select("name", "age_plus_one"),
-        "age_filter": older_than(valid),
-        "age_groups": people.groupBy("age").agg(F.count(F.lit(1)).alias("count")),
-        "name_self_join": name_self_join(valid),
-    }
-    if show:
-        people.printSchema()
-        for step, df in steps.items():
-            print(step)
-            df.show()
-    return step_sizes(steps)
+    return step_rows(
+        {
+            "rows": people,
+            "names": people.select("name"),
+            "age_plus_one": with_age_plus_one(people).select("name", "age_plus_one"),
+            "age_filter": older_than(valid),
+            "age_groups": people.groupBy("age").agg(F.count(F.lit(1)).alias("count")),
+            "name_self_join": name_self_join(valid),
+        }
+    )
 
 
 def people_text_typed(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Roster lines typed under an explicit schema; people younger than 30 selected with SQL."""
     typed = typed_roster(spark, tables_dir, quarantine_dir)
-    return spark.sql(f"SELECT id, name, gender, age FROM {_view(typed, 'people')} WHERE age < 30")
+    return spark.sql("SELECT id, name, gender, age FROM {people} WHERE age < 30", people=typed)
 
 
 def people_records_reflect(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Roster people with id above 2, columns in property-name order, rendered as record text."""
-    typed = typed_roster(spark, tables_dir, quarantine_dir)
-    picked = spark.sql(f"SELECT age, gender, id, name FROM {_view(typed, 'people')} WHERE id > 2")
+    typed = typed_roster(spark, tables_dir, quarantine_dir, record_schema(Person))
+    picked = spark.sql("SELECT * FROM {people} WHERE id > 2", people=typed)
     return picked.withColumn("record", person_text())
 
 
@@ -160,15 +153,14 @@ def parquet_scan_members(spark: SparkSession, tables_dir: str, threshold: float
 def udf_name_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member name with its UTF-16 length and its tag, through registered SQL functions."""
     register_name_functions(spark)
-    view = _view(read_table(spark, tables_dir, "members"), "members")
-    return spark.sql(f"SELECT member_id, name, StrLen(name) AS name_len, fun(name, 10) AS tagged FROM {view}")
+    members = read_table(spark, tables_dir, "members")
+    return spark.sql("SELECT member_id, name, StrLen(name) AS name_len, fun(name, 10) AS tagged FROM {members}", members=members)
 
 
 def udaf_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members counted per name with the registered mergeable aggregate."""
     register_count_same_name(spark)
-    view = _view(read_table(spark, tables_dir, "members").select("name"), "members")
-    return spark.sql(COUNT_SAME_NAME_SQL.format(table=view))
+    return spark.sql(COUNT_SAME_NAME_SQL, table=read_table(spark, tables_dir, "members").select("name"))
 
 
 # Reference SQL (DuckDB dialect) for the members jobs.

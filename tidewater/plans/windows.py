@@ -9,7 +9,7 @@ from tidewater.functions.text import SPACE, java_split
 from tidewater.operators.aggregates import fold_text
 from tidewater.operators.batches import sliding_counts, with_sliding_window, zero_filled
 from tidewater.operators.tokens import explode_tokens
-from tidewater.plans.landed import FIRST_LANDING_SQL, SPACE_FIELDS_SQL, TRIM_CHARS, landed_lines
+from tidewater.plans.landed import FIRST_LANDING_SQL, SPACE_FIELDS_SQL, TRIM_CHARS, landed_lines, step_rows
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -82,6 +82,14 @@ def window_key_sums_with_zeros(spark: SparkSession, lines: DataFrame, length: in
     return joined.select("window_end", "token", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
 
 
+def window_key_sums_until_gone(lines: DataFrame, length: int = 20, slide: int = 10) -> DataFrame:
+    """``window_end, token, total``: a token's sums, and one row of 0 for the window in which it is gone."""
+    sums = window_key_sums(lines, length, slide).select("window_end", "token", "total")
+    following = sums.select((F.col("window_end") + F.make_interval(secs=F.lit(slide))).alias("window_end"), "token")
+    gone = following.join(sums, ["window_end", "token"], "left_anti")
+    return sums.unionByName(gone.withColumn("total", F.lit(0).cast("bigint")))
+
+
 # Jobs over the tables folder.
 
 
@@ -121,12 +129,10 @@ def window_reduce_by_key_zeros(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def window_operators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All outputs of the sliding-window job, summarised as rows per output."""
-    from tidewater.plans.landed import step_sizes
-
+    """All outputs of the sliding-window job for each window, as ``step, result``."""
     lines = landed_lines(spark, tables_dir)
     counts = window_token_counts(spark, lines, 15, 5)
-    return step_sizes(
+    return step_rows(
         {
             "window_lines": window_tokens(lines, 15, 5),
             "count": counts,
@@ -134,7 +140,7 @@ def window_operators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             "count_by_value": window_value_counts(lines, 15, 5),
             "fold": window_folds(lines, 15, 5),
             "reduce_by_key": window_key_sums(lines, 21, 10),
-            "reduce_by_key_zeros": window_key_sums_with_zeros(spark, lines, 20, 10),
+            "reduce_by_key_until_gone": window_key_sums_until_gone(lines, 20, 10),
         }
     )
 

@@ -97,16 +97,11 @@ def distinct_records(records: DataFrame, columns: list[str | Column], max_broadc
     return kept.select(*projected.columns)
 
 
-def drop_replayed_stream(records: DataFrame, replay_horizon: str = "1 hour") -> DataFrame:
-    """Drop replayed copies from a live stream.
+def drop_replayed_stream(records: DataFrame) -> DataFrame:
+    """Drop replayed copies from a live stream, however much later they come.
 
-    Copies are recognised by record key within ``replay_horizon`` of processing
-    time, which bounds the state the query keeps. Producer timestamps are not
+    The stream's state remembers every record key, so it grows with the topic;
+    a micro-batch only touches the keys it holds. Producer timestamps are not
     used, so records that are late by producer time are never dropped.
     """
-    return (
-        records.withColumn("_ingested", F.current_timestamp())
-        .withWatermark("_ingested", replay_horizon)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .drop("_ingested")
-    )
+    return records.dropDuplicates(RECORD_KEY)

@@ -29,14 +29,14 @@ def infer_schema(spark: SparkSession, lines: DataFrame, text: str = "value", sam
     a field whose type varies between lines still gets one type. The result
     has the fields in code-point order plus the corrupt-record column.
     """
-    strings = non_blank(lines, text).select(text).rdd.map(lambda row: row[0])
-    inferred = (
+    reader = (
         spark.read.options(**JSON_OPTIONS)
         .option("primitivesAsString", "true")
         .option("samplingRatio", str(sampling_ratio))
-        .json(strings)
-        .schema
     )
+    # PySpark's json() takes only paths and RDDs; the JVM's reads a column of strings without Python.
+    strings = getattr(non_blank(lines, text).select(text)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = reader._df(reader._jreader.json(strings)).schema
     fields = sorted((f for f in inferred.fields if f.name != CORRUPT), key=lambda f: f.name)
     return T.StructType([T.StructField(CORRUPT, T.StringType(), True), *fields])
 
