@@ -260,21 +260,23 @@ def _settled(windows: Windows, buckets: int, found: list[dict[str, np.ndarray]])
         yield {"bucket": b, "settled": True} | {k: v.tobytes() for k, v in part.items()}
 
 
-def _later_copies(symbols: np.ndarray, begin: np.ndarray, size: np.ndarray, doc: np.ndarray, earlier_only: bool) -> np.ndarray:
-    """Which segments repeat an equal one in full and are not the first to do so."""
-    later = np.zeros(len(size), dtype=bool)
+def _copies(symbols: np.ndarray, begin: np.ndarray, size: np.ndarray, doc: np.ndarray, earlier_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments repeat in full because an equal one is there, and which need no search as an equal one stands for them."""
+    settled, spare = np.zeros(len(size), dtype=bool), np.zeros(len(size), dtype=bool)
     if not len(size):
-        return later
+        return settled, spare
     factor = mixed(np.arange(int(size.max()), dtype=np.uint64), 5) | np.uint64(1)
     name = np.add.reduceat(mixed(hashes_of(symbols) * factor[ragged(np.zeros(len(size), np.int64), size)]), begin)
     order = np.lexsort((doc, name))
     name, doc = name[order], doc[order]
     first = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
-    group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(name))))
-    repeats = doc > doc[first][group] if earlier_only else np.arange(len(name)) > first[group]
-    so_far = np.cumsum(repeats)
-    later[order] = repeats & (so_far - (so_far[first] - repeats[first])[group] > 1)
-    return later
+    count = np.diff(np.append(first, len(name)))
+    if earlier_only:
+        settled[order] = spare[order] = doc > np.repeat(doc[first], count)
+    else:
+        settled[order] = np.repeat(count > 1, count)
+        spare[order] = np.arange(len(name)) > np.repeat(first, count)
+    return settled, spare
 
 
 def _matched(windows: Windows, kind: np.dtype, buckets: int):
@@ -289,10 +291,10 @@ def _matched(windows: Windows, kind: np.dtype, buckets: int):
         doc, key = _joined(table, "doc", np.int64), _joined(table, "key", np.int64)
         place, known = _joined(table, "place", np.uint32), _joined(table, "known", bool)
         begin = np.cumsum(size) - size
-        # Copies of a segment after its two oldest repeat in full, like the second, and need no search.
-        spare = _later_copies(symbols, begin, size, doc, windows.earlier_only)
-        keys.append(key[spare])
-        spans.append(np.stack([place[spare], place[spare] + size[spare].astype(np.uint32)], axis=1))
+        # Only segments that differ are searched; the oldest of equal ones stands for all.
+        same, spare = _copies(symbols, begin, size, doc, windows.earlier_only)
+        keys.append(key[same])
+        spans.append(np.stack([place[same], place[same] + size[same].astype(np.uint32)], axis=1))
         order = np.argsort(anchor, kind="stable")
         order = order[~spare[order]]
         changed = np.diff(anchor[order].astype(np.int64), prepend=-1) != 0
