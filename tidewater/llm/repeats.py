@@ -266,7 +266,12 @@ def _copies(symbols: np.ndarray, begin: np.ndarray, size: np.ndarray, doc: np.nd
     if not len(size):
         return settled, spare
     factor = mixed(np.arange(int(size.max()), dtype=np.uint64), 5) | np.uint64(1)
-    name = np.add.reduceat(mixed(hashes_of(symbols) * factor[ragged(np.zeros(len(size), np.int64), size)]), begin)
+    name = np.empty(len(size), dtype=np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(begin, np.arange(0, len(symbols), BLOCK_SYMBOLS)), len(size)))
+    for a, b in zip(cuts[:-1], cuts[1:]):  # hashes take eight times the memory of bytes
+        part = symbols[begin[a] : begin[b - 1] + size[b - 1]]
+        places = ragged(np.zeros(b - a, np.int64), size[a:b])
+        name[a:b] = np.add.reduceat(mixed(hashes_of(part) * factor[places]), begin[a:b] - begin[a])
     order = np.lexsort((doc, name))
     name, doc = name[order], doc[order]
     first = np.flatnonzero(np.append(True, name[1:] != name[:-1]))

@@ -17,4 +17,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_subdir(spark, purpose)
     df.write.parquet(path)
+    # Spark deletes a finished job's shuffle files when the driver's JVM collects its plan, which may else take long.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
