@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tidewater.llm import decontamination, language_model, licences, mixing, near_duplicates, quality, repeated_bytes, repeated_words, sharding, token_files
+from tidewater.llm import decontamination, language_model, licences, mixing, near_duplicates, quality, repeated_bytes, repeated_words, sharding, storage, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, shard string"
@@ -199,3 +201,17 @@ def test_digest_of_kept_text(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     for row in repeated_words.document_words_kept(spark, str(tmp_path)).where("n_removed = 0 AND n_words = 1").collect():
         assert len(row.kept_sha256) == len(hashlib.sha256().hexdigest())
+
+
+def test_finished_steps_leave_no_shuffle_files_and_the_setting_as_it_was(spark):
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    before = spark.conf.get(storage.DROP_SHUFFLE_FILES)
+    held = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for name in str(held.getAllFiles().mkString("\n")).split("\n") if "/shuffle_" in name}
+    old = shuffles()
+    assert len(storage.stored(counts, "counts").collect()) == 10
+    deadline = time.monotonic() + 20
+    while shuffles() - old and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - old
+    assert spark.conf.get(storage.DROP_SHUFFLE_FILES) == before
