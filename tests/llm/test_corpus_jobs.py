@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from tidewater.llm import decontamination, language_model, licences, mixing, near_duplicates, quality, repeated_bytes, repeated_words, sharding, storage, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -82,6 +83,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), expected, expected == row.doc_id)
 
 
+def test_the_pipeline_links_documents_from_a_similarity_of_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    close, apart = [*words[:94], *[f"x{i}" for i in range(10)]], [*words[:90], *[f"y{i}" for i in range(14)]]  # 90 of 110 and 86 of 114 shingles
+    rows = [(i, " ".join(w)) for i, w in enumerate([words, close, apart])]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
 def test_mix_reaches_targets_and_agrees_with_itself(docs, texts):
     mixed = mixing.mix(docs)
     rows = mixed.collect()

@@ -30,12 +30,12 @@ SHINGLE = 5
 HASH_BITS, RANK_BITS = 52, 45
 BUCKETS = 1 << (HASH_BITS - RANK_BITS)
 MANTISSA_BITS = 10
-# 32 bands of 4 registers: documents with a similarity of 0.85 share none with a chance under 1e-10.
+# 32 bands of 4 registers: documents share none with a chance under 1e-10 at a similarity of 0.85, and of 5e-8 at 0.8.
 BAND = 4
 # Registers agree by chance if both leading zeros and mantissa do.
 CHANCE = 2.0**-MANTISSA_BITS / 3
-# How far a sketch's estimate may fall short of the similarity: over five standard deviations.
-MARGIN = 0.17
+# How far a sketch's estimate may fall short of the similarity: over five standard deviations at 0.8.
+MARGIN = 0.18
 # Groups are compared in blocks of about this many documents.
 BLOCK = 512
 CANDIDATE_IDS = 1_000_000
