@@ -91,6 +91,16 @@ def test_the_pipeline_links_documents_from_a_similarity_of_four_fifths(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 2}
 
 
+def test_documents_with_missing_or_shared_ids_are_told_apart_by_text(spark):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    near = text("a") + " more"
+    rows = [(None, text("a"), "s"), (None, near, "s"), (None, text("b"), "s"), (1, text("c"), "s"), (2, text("c"), "s"), (2, text("d"), "s"), (2, text("e"), "s"), (2, text("e"), "s")]
+    rows += [(None, None, "s"), (None, None, "t"), (None, None, "t"), (None, "", "s")]
+    kept = [tuple(r) for r in near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    sure = {(None, text("b"), "s"), (1, text("c"), "s"), (2, text("d"), "s"), (2, text("e"), "s"), (None, None, "s"), (None, None, "t"), (None, "", "s")}
+    assert len(kept) == len(sure) + 1 and set(kept) - sure in ({rows[0]}, {rows[1]})
+
+
 def test_mix_reaches_targets_and_agrees_with_itself(docs, texts):
     mixed = mixing.mix(docs)
     rows = mixed.collect()

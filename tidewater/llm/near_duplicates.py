@@ -16,12 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import Texts, hashed_words, mixed, run_hashes, text_slices
 from tidewater.llm.components import connected_components
 from tidewater.llm.storage import stored
+from tidewater.llm.words import WHITE_SPACE
 from tidewater.operators.joins import bounded_broadcast
 from tidewater.sources.tables import read_table
 
@@ -108,11 +109,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(texts.first, len(texts)),
+                    batch.column("text_id").slice(texts.first, len(texts)),
                     pa.array(np.diff(bounds), pa.int64()),
                     pa.array(_set_names(hashes, bounds), pa.binary()),
                     pa.array([row.tobytes() for row in sketch], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "node", "sketch"],
+                ["doc_id", "text_id", "n_shingles", "node", "sketch"],
             )
 
 
@@ -180,17 +182,19 @@ def _linked_blocks(percent: int):
     return links
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """Each document's component of documents linked by ``100 * intersection >= percent * union`` of shingles.
+def _text_id() -> Column:
+    """A name of a row's text, as ids may be missing or shared; NULL for a NULL text."""
+    return F.md5(F.col("text").cast("binary"))
 
-    ``docs`` has ``(doc_id, text)``; the result has ``doc_id, n_shingles,
-    component_id, kept`` for every row. The component is named by its least
-    doc_id, and only that document is kept; of equal rows all are. Words are
-    compared with A-Z in lower case. Documents without words have no shingles,
-    are linked with nothing and are kept. Documents with equal sets of shingles
-    are handled as one, and large groups are compared block by block.
+
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
+    """Rows ``(doc_id, text_id, n_shingles, group)`` for every row of ``docs``; those without words have no group.
+
+    Documents with equal sets of shingles are handled as one, and large groups
+    are compared block by block.
     """
-    sketched = stored(docs.select("doc_id", "text").mapInArrow(_sketches, "doc_id bigint, n_shingles bigint, node binary, sketch binary"), "sketches")
+    kind = "doc_id bigint, text_id string, n_shingles bigint, node binary, sketch binary"
+    sketched = stored(docs.select("doc_id", "text", _text_id().alias("text_id")).mapInArrow(_sketches, kind), "sketches")
     nodes = sketched.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
     nodes = stored(nodes, "nodes")
 
@@ -205,8 +209,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     placed = groups.join(sizes, F.col("component") == F.col("_component"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = stored(placed.select("node", "component", "blocks", own.alias("own")).join(nodes, "node"), "candidates")
-    wanted, _ = bounded_broadcast(placed.select("doc_id").distinct(), CANDIDATE_IDS)
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    wanted, _ = bounded_broadcast(placed.select(F.col("doc_id").alias("_doc_id")).distinct(), CANDIDATE_IDS)
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi").select("text")
     sets = texts.mapInArrow(_sets, "node binary, hashes binary")
     members = placed.select("node", "component", "blocks", "own", "sketch").join(sets, "node")
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -214,18 +218,43 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = members.select("component", low, high, "node", "sketch", "hashes").groupBy("component", "low", "high").applyInPandas(_linked_blocks(percent), "a binary, b binary")
     linked = connected_components(links).withColumnRenamed("node", "_node")
 
-    named = sketched.select("doc_id", "n_shingles", "node").join(linked, F.col("node") == F.col("_node"), "left")
-    named = named.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("_name"))
-    least = named.where("_name IS NOT NULL").groupBy("_name").agg(F.min("doc_id").alias("_least")).withColumnRenamed("_name", "_component")
-    named = named.join(least, F.col("_name") == F.col("_component"), "left")
+    named = sketched.select("doc_id", "text_id", "n_shingles", "node").join(linked, F.col("node") == F.col("_node"), "left")
+    return named.select("doc_id", "text_id", "n_shingles", F.coalesce("component", "node").alias("group"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """Each document's component of documents linked by ``100 * intersection >= percent * union`` of shingles.
+
+    ``docs`` has ``(doc_id, text)``; the result has ``doc_id, n_shingles,
+    component_id, kept`` for every row. The component is named by its least
+    doc_id, and only that document is kept; of equal rows all are. Words are
+    compared with A-Z in lower case. Documents without words have no shingles,
+    are linked with nothing and are kept.
+    """
+    named = _groups(docs, percent)
+    least = named.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("_least")).withColumnRenamed("group", "_component")
+    named = named.join(least, F.col("group") == F.col("_component"), "left")
     component = F.coalesce("_least", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def distinct_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """One document of each near-duplicate group, with the columns of ``docs``; equal rows become one."""
-    extra, _ = bounded_broadcast(stored(near_duplicates(docs, percent).where("NOT kept").select(F.col("doc_id").alias("_doc_id")).distinct(), "copies"), CANDIDATE_IDS)
-    return docs.join(extra, F.col("doc_id") == F.col("_doc_id"), "left_anti").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group, with the columns of ``docs``; equal rows become one.
+
+    A document is known by its doc_id and its text, so different texts without
+    an id, or with the same one, are different documents. The one with the
+    least doc_id stays, of a group without ids any one.
+    """
+    named = _groups(docs, percent).where("group IS NOT NULL").select("group", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id").alias("_row"))
+    first = named.groupBy("group").agg(F.min("_row").alias("_first"))
+    copies = named.join(first, "group").where(~F.col("_row").eqNullSafe(F.col("_first")))
+    copies = stored(copies.select(F.col("_row.doc_id").alias("_copy_id"), F.col("_row.text_id").alias("_copy_text_id")).distinct(), "copies")
+    copies, _ = bounded_broadcast(copies, CANDIDATE_IDS)
+    # Rows without words are in no group, so only those equal in all columns are the same.
+    blank = F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE)) == ""
+    rows = docs.withColumns({"_text_id": _text_id(), "_blank": F.when(blank, F.struct(*docs.columns))})
+    rows = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("_copy_id")) & F.col("_text_id").eqNullSafe(F.col("_copy_text_id")), "left_anti")
+    return rows.dropDuplicates(["doc_id", "_text_id", "_blank"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
