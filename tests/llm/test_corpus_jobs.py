@@ -151,6 +151,22 @@ def test_licence_paragraphs_are_found(spark, docs):
     assert found == {(i, 3, family) for i, (family, _) in lines.items() if family}
 
 
+def test_wrapped_and_differently_worded_licences_are_found(spark, docs):
+    header = """# This {0} is free software: you can redistribute it and/or
+# modify it under the terms of the GNU {1}General
+# Public License as published by the Free Software Foundation."""
+    stated = [
+        ("gpl", header.format("program", "")), ("lgpl", header.format("library", "Lesser ")), ("apache-2.0", "Released under the Apache License 2.0."),
+        ("gpl", "Licensed under the GPL v3."), ("mit", "SPDX-License-Identifier: MIT"), ("isc", "Shared by its authors under the ISC licence."), ("cc0", "Licensed under CC0 1.0."),
+        ("public-domain", "The authors have released this text into the public domain."), ("all-rights-reserved", "(c) A. Writer. All rights\nreserved."),
+        ("cc-by-nc", "Available under CC BY-NC-SA 4.0"), ("cc-by", "Photo licensed under Creative Commons Attribution 4.0"), ("bsd", "This tool is BSD-3-Clause licensed."),
+    ]
+    plain = ["Wir fahren mit dem Zug.", "Critics wrote at length about the history of the Apache License.", "The general public was in the library."]
+    rows = [(i, f"some words\n\n\nmore words here\n{t}\nand others") for i, t in enumerate([*[t for _, t in stated], *plain])]
+    found = licences.find_licences(docs.select("doc_id", "text").where("doc_id >= 100").unionByName(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found.collect()) == [(i, 4, family) for i, (family, _) in enumerate(stated)]
+
+
 def test_shards_are_even_stable_and_move_little(docs):
     names = sharding.shard_names(20)
     owners = sharding.slot_table(names)

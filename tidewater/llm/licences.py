@@ -1,14 +1,16 @@
-"""Scanning documents for licence paragraphs with a trained, calibrated classifier.
-
-A multinomial logistic regression over sparse word n-grams names a paragraph's
-licence family or says that it is none. It is trained on notices written for
-every family and on paragraphs that only resemble them, and it is calibrated so
-that ordinary text stays unknown. A prediction counts once the paragraph also
-holds most words of one of that family's notices.
+"""Scanning documents for paragraphs that state a licence.
+
+A licence family is told by few words: its names, and phrases that only its own
+notice has. They are looked for in whole paragraphs without regard to case,
+punctuation, line ends and comment signs, so a notice may be wrapped or worded
+in any way. A phrase of a notice states the licence by itself. A name may also
+be a mere mention; a logistic regression over the n-grams around it, trained on
+statements and mentions amid words of the documents, tells the two apart.
 """
 
 from __future__ import annotations
 
+import random
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -20,146 +22,167 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import let, windows
 from tidewater.sources.tables import read_table
 
-UNKNOWN = "unknown"
-
-# Short notices by which texts state their licence, as published by the licences' stewards or in common use.
-NOTICES: dict[str, tuple[str, ...]] = {
-    "mit": (
-        "Released under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-    "apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "This project is distributed under the Apache 2.0 license.",
-    ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "Released under the GPL license, version 2 or later.",
-    ),
-    "lgpl": (
-        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
-        "You can redistribute this library under the terms of the GNU Lesser General Public License",
-    ),
-    "bsd": (
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Use of this source code is governed by a BSD-style license.",
-    ),
-    "mpl-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0.",
-    ),
-    "cc-by": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
-        "Text is available under CC BY-SA 4.0.",
-    ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
+# Patterns over words as _normal() leaves them. Short names that are words of their own need a licence word beside them.
+_BESIDE = "license |licensed |identifier |under |under the |under an |under a |terms of the |apache 2\\.0 or |gpl or |bsd or "
+
+
+def _named(names: str) -> str:
+    """Any of the short names after a licence word; looking back only once a name is found keeps the search fast."""
+    return f"(?:{names})(?<=(?:{_BESIDE})(?:{names}))"
+
+
+_CC = r"(?:cc|creative commons|creativecommons org licenses)"
+_NC = r"(?:nc|non ?commercial)"
+_SA = r"(?:sa|share ?alike)"
+_ND = r"(?:nd|no ?deriv(?:ative)?s?)"
+NAMES: dict[str, str] = {
+    "mit": rf"(?:mit|expat|x11)(?: style)? licensed?|{_named("mit|expat")}",
+    "apache-2.0": r"apache(?: software)? licensed?(?: version)?(?: v?2(?:\.0)?)?|apache(?: version)? ?v?2(?:\.0)?|asl ?2(?:\.0)?",
+    "gpl": r"gnu general public license|gnu public license|(?:gnu )?gpl ?(?:v?[1-3][0-9.]*)?",
+    "lgpl": r"(?:gnu )?(?:lesser|library) general public license|(?:gnu )?lgpl ?(?:v?[1-3][0-9.]*)?",
+    "agpl": r"(?:gnu )?affero general public license|(?:gnu )?agpl ?(?:v?[1-3][0-9.]*)?",
+    "bsd": r"(?:(?:new|modified|simplified|revised|original|[0-4] clause) )?bsd(?: [0-4] clause)?(?: style)? licensed?|bsd [0-4] clause|[0-4] clause bsd|0bsd|" + _named("bsd"),
+    "isc": rf"isc(?: style)? licensed?|{_named("isc")}",
+    "mpl-2.0": r"mozilla public license|mpl ?v?(?:1\.1|2(?:\.0)?)|" + _named("mpl"),
+    "epl": r"eclipse public license|epl ?v?[12](?:\.0)?",
+    "boost": r"boost software license|bsl 1\.0",
+    "zlib": rf"zlib(?: libpng)? license|{_named("zlib")}",
+    "artistic": r"artistic license",
+    "unlicense": r"unlicense",
+    "wtfpl": r"wtfpl",
+    "gfdl": r"gnu free documentation license|gfdl",
+    "cc0": r"cc0|cc zero|creative commons zero|creativecommons org publicdomain zero",
+    "cc-by": rf"{_CC} (?:by|attribution)(?! (?:{_NC}|{_SA}|{_ND})(?: |$))",
+    "cc-by-sa": rf"{_CC} (?:by|attribution) {_SA}",
+    "cc-by-nd": rf"{_CC} (?:by|attribution) {_ND}",
+    "cc-by-nc": rf"{_CC} (?:by|attribution) {_NC}(?: (?:{_SA}|{_ND}))?",
+    "public-domain": r"public domain",
+}
+PHRASES: dict[str, str] = {
+    "mit": r"permission is hereby granted free of charge to any person obtaining a copy",
+    "bsd": r"redistribution and use in source and binary forms",
+    "isc": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted",
+    "boost": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "zlib": r"permission is granted to anyone to use this software for any purpose including commercial applications",
+    "unlicense": r"free and unencumbered software released into the public domain",
+    "all-rights-reserved": r"all rights (?:are )?reserved",
 }
 
-# Sentences that share words with notices and state no licence.
-LOOKALIKES = (
-    "The driver renewed a license at the public office in general.",
-    "A version of the work is under review by the public.",
-    "The general gave permission to use the source of the river.",
-    "Free software is a subject of the school, and this library is open.",
-    "The commons were under water, and terms were short.",
-    "Copies of the file may be in the library at any time.",
-    "We distributed this work in version after version of the project.",
-    "The terms of this agreement between the parties are under discussion.",
+# Any text that fits a pattern holds one of these pieces, or "under" or "terms" beside a short name. They are found much faster.
+PIECES = (
+    "licen", "apache", "asl", "gpl", "bsd", "expat", "mpl", "epl", "bsl", "zlib", "wtfpl", "gfdl", "cc", "creative", "domain",
+    "permission", "redistribution", "unencumbered", "reserved",
 )
 
+# What stands around a licence's name where it is stated, and where it is only mentioned.
+STATED = (
+    "NAME", "license NAME", "spdx license identifier NAME", "NAME licensed", "released under the NAME", "released under NAME", "licensed under the NAME",
+    "licensed under NAME", "is licensed under a NAME 4.0 international license", "this project is licensed under the terms of the NAME",
+    "distributed under the NAME", "this file is distributed under the terms of the NAME version 2 or later", "published under the NAME",
+    "text is available under NAME 4.0", "made available under the terms of the NAME", "provided under the NAME", "dual licensed under NAME",
+    "this source code form is subject to the terms of the NAME v 2.0", "use of this source code is governed by a NAME", "covered by the NAME",
+    "redistribute it and or modify it under the terms of the NAME as published by the free software foundation", "the license is NAME",
+    "licensed under the NAME the license you may not use this file except in compliance", "you can use this under the NAME",
+    "you should have received a copy of the NAME along with this program", "see the NAME for more details", "this software is NAME licensed",
+    "released into the NAME", "dedicated to the NAME", "placed in the NAME", "this work is in the NAME", "this file is in the NAME",
+)
+MENTIONED = (
+    "the NAME is a short text", "they wrote about the NAME", "the history of the NAME", "a talk on the NAME and others", "why did they choose the NAME",
+    "compared with the NAME", "works enter the NAME after seventy years", "the NAME was written by lawyers", "many people have read the NAME",
+    "a court discussed the NAME", "it is not compatible with the NAME", "questions about the NAME", "what does the NAME say", "the difference between the NAME and",
+    "an article on the NAME", "critics of the NAME", "the first version of the NAME appeared", "before the NAME there was", "unlike the NAME", "the NAME in general",
+)
+BEFORE, AFTER = 8, 6
 FEATURES = 1 << 14
-BACKGROUND_ROWS = 2000
+BACKGROUND_ROWS = 500
+COPIES = 12
 
 
-def _tokens(paragraph: Column) -> Column:
-    """Lower-case words and numbers of a paragraph, without punctuation at their ends."""
-    spaced = F.btrim(F.regexp_replace(F.lower(paragraph), r"[^\p{L}\p{N}.\-]+|[.\-]+(?=[^\p{L}\p{N}]|$)", " "))
-    return F.filter(F.split(spaced, " +"), lambda t: t != "")
+def _whole(pattern: str) -> str:
+    """The pattern where it begins and ends with a word."""
+    return f"(?<![^ ])(?:{pattern})(?![^ ])"
 
 
-def _ngrams(tokens: Column) -> Column:
-    """Words and pairs of neighbouring words."""
-    return let(tokens, lambda t: F.concat(t, windows(t, 2, lambda *w: F.concat_ws(" ", *w))))
+ANY = _whole("|".join([*NAMES.values(), *PHRASES.values()]))
 
 
-def _featured(paragraphs: DataFrame) -> DataFrame:
-    tokens = paragraphs.withColumn("_tokens", _tokens(F.col("paragraph")))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_ngrams", outputCol="features").transform(
-        tokens.withColumn("_ngrams", _ngrams(F.col("_tokens")))
-    )
+def _normal(text: Column) -> Column:
+    """Lower-case words and numbers with one space between them, whatever else stood there."""
+    spaced = F.btrim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?!\p{N}))+", " "))
+    return F.regexp_replace(spaced, "licence", "license")
 
 
-def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """Rows ``(doc_id, paragraph_no, paragraph)``: the lines of each text that are not blank, numbered from 1 with blank ones."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("_at", "paragraph"))
-    return lines.where(F.btrim("paragraph") != "").select("doc_id", (F.col("_at") + 1).alias("paragraph_no"), "paragraph")
-
+def _names_licence(text: Column) -> Column:
+    """Whether a text names a licence or holds a phrase of a notice."""
+    has = lambda t, *pieces: reduce(Column.__or__, [F.contains(t, F.lit(p)) for p in pieces])
+    maybe = let(F.lower(text), lambda t: has(t, *PIECES) | (has(t, "mit", "isc") & has(t, "under", "terms")))
+    return F.when(maybe, _normal(text).rlike(ANY)).otherwise(False)
 
-def notice_table(spark: SparkSession, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
-    rows = [(family, text) for family, texts in notices.items() for text in texts]
-    return spark.createDataFrame(rows, "family string, paragraph string").coalesce(1)
 
+def _featured(rows: DataFrame) -> DataFrame:
+    """Add the features of ``_around``: its words and pairs of neighbouring words."""
+    ngrams = let(F.split("_around", " +"), lambda t: F.concat(t, windows(t, 2, lambda *w: F.concat_ws(" ", *w))))
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_ngrams", outputCol="features").transform(rows.withColumn("_ngrams", ngrams))
 
-def train(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, background_rows: int = BACKGROUND_ROWS) -> tuple[LogisticRegressionModel, list[str], float]:
-    """Fit the classifier; returns the model, its labels, and how sure it must be that a paragraph is a licence.
 
-    Each notice is also learned with any one word missing. The unknown class
-    learns look-alike sentences and up to ``background_rows`` paragraphs of the
-    documents that share no pair of words with a notice. A part of these is held
-    out: the needed certainty is what none of the held-out paragraphs reaches.
-    """
-    spark = docs.sparkSession
-    labels = [UNKNOWN, *notices]
-    known = notice_table(spark, notices).withColumn("_tokens", _tokens(F.col("paragraph")))
-    pairs = known.agg(F.array_distinct(F.flatten(F.collect_list(_ngrams(F.col("_tokens")))))).first()[0]
-    pairs = [p for p in pairs if " " in p]
-    kept = F.explode(F.concat(F.array(F.col("_tokens")), let(F.col("_tokens"), lambda t: F.transform(t, lambda w, i: F.filter(t, lambda v, k: k != i)))))
-    known = known.select("family", kept.alias("_tokens"))
-
-    plain = paragraphs_of(docs.select("doc_id", "text")).select("paragraph", _tokens(F.col("paragraph")).alias("_tokens"))
-    plain = plain.where(~F.arrays_overlap(_ngrams(F.col("_tokens")), F.array(*[F.lit(p) for p in pairs])))
-    texts = [r[0] for r in plain.select("paragraph").take(background_rows)]
-    unknown = spark.createDataFrame([(t,) for t in [*LOOKALIKES * 8, *texts]], "paragraph string").coalesce(1)
-    unknown = unknown.select(F.lit(UNKNOWN).alias("family"), _tokens(F.col("paragraph")).alias("_tokens"))
-
-    label = reduce(lambda c, x: c.when(F.col("family") == x[1], float(x[0])), enumerate(labels), F)
-    rows = known.unionByName(unknown).withColumn("label", label).withColumn("_ngrams", _ngrams(F.col("_tokens")))
-    rows = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_ngrams", outputCol="features").transform(rows)
-    held_out = (F.col("label") == 0) & (F.pmod(F.xxhash64("_tokens"), F.lit(4)) == 0)
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60).fit(rows.where(~held_out).select("label", "features"))
-    doubt = model.transform(rows.where(held_out)).agg(F.max(1 - vector_to_array("probability")[0])).first()[0]
-    return model, labels, max(0.5, doubt or 0.0)
-
-
-def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, agreement: float = 0.7, background_rows: int = BACKGROUND_ROWS) -> DataFrame:
+def paragraphs_of(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` for each paragraph, with ``paragraph_no``, the line it begins on, and ``paragraph``; blank lines part paragraphs."""
+    lines = lambda text: F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    blank = r"[ \t\r\x0b\x0c]*"
+    parts = docs.withColumn("_parts", F.split("text", rf"\n{blank}\n"))
+    parts = parts.select(*docs.columns, "_parts", F.posexplode("_parts").alias("_at", "paragraph")).where(F.btrim("paragraph", F.lit(" \t\r\n\x0b\x0c")) != "")
+    # Two line ends part neighbours; a further one is left at the head of the next.
+    before = F.aggregate(F.slice("_parts", F.lit(1), F.col("_at")), F.lit(1), lambda n, part: n + lines(part) + 2)
+    return parts.select(*docs.columns, (before + F.col("paragraph").rlike(rf"\A{blank}\n").cast("int")).alias("paragraph_no"), "paragraph")
+
+
+def train(docs: DataFrame, background_rows: int = BACKGROUND_ROWS) -> LogisticRegressionModel:
+    """Fit the classifier on statements and mentions, alone and amid words of up to ``background_rows`` documents."""
+    draw = random.Random(29)
+    plain = docs.select(_normal(F.substring("text", 1, 2000)).alias("words")).where(~F.col("words").rlike(ANY))
+    words = [w for row in plain.take(background_rows) for w in row.words.split()] or ["and"]
+    some = lambda most: [draw.choice(words) for _ in range(draw.randint(0, most))]
+    rows = []
+    for label, frames in ((1.0, STATED), (0.0, MENTIONED)):
+        for frame in frames:
+            rows.append((label, frame))
+            if frame != "NAME":
+                for _ in range(COPIES):
+                    amid = [*some(BEFORE), *frame.split(), *some(AFTER)]
+                    at = amid.index("NAME")
+                    rows.append((label, " ".join(amid[max(0, at - BEFORE) : at + AFTER + 1])))
+    # A name amid other words is no statement.
+    rows += [(0.0, " ".join([*some(BEFORE), draw.choice(words), "NAME", draw.choice(words), *some(AFTER)])) for _ in range(10 * COPIES)]
+    table = docs.sparkSession.createDataFrame(rows, "label double, _around string").coalesce(1)
+    return LogisticRegression(regParam=1e-3, maxIter=60).fit(_featured(table).select("label", "features"))
+
+
+def find_licences(docs: DataFrame, background_rows: int = BACKGROUND_ROWS) -> DataFrame:
     """Licence paragraphs of documents ``(doc_id, text, ...)``.
 
-    Returns ``doc_id, paragraph_no, family, certainty, agreement``: certainty is
-    the classifier's that the paragraph is a licence at all, agreement the
-    largest part of a notice of that family found in the paragraph. NULL, empty
-    and blank texts have no paragraphs; equal rows give equal findings each.
+    Returns ``doc_id, paragraph_no, family, certainty, wording``, once for each
+    family that a paragraph states: ``paragraph_no`` is the line on which the
+    paragraph begins, certainty the classifier's, or 1 for a phrase of the
+    licence's own notice, and wording the words that state it. NULL, empty and
+    blank texts have no paragraphs; equal rows give equal findings each.
     """
-    model, labels, certainty = train(docs, notices, background_rows)
-    scored = model.transform(_featured(paragraphs_of(docs)))
-    chances = vector_to_array("probability")
-    scored = scored.select("doc_id", "paragraph_no", "_ngrams", chances.alias("_chances")).where(1 - F.col("_chances")[0] > certainty)
-    best = F.array_position(F.slice("_chances", 2, len(labels) - 1), F.array_max(F.slice("_chances", 2, len(labels) - 1)))
-    scored = scored.withColumn("family", F.get(F.array(*[F.lit(x) for x in labels]), best.cast("int")))
-    known = _tokens(F.col("paragraph"))
-    templates = notice_table(docs.sparkSession, notices).select(F.col("family").alias("_family"), known.alias("_words"))
-    templates = templates.groupBy("_family").agg(F.collect_list(_ngrams(F.col("_words"))).alias("_notices"))
-    matched = scored.join(F.broadcast(templates), F.col("family") == F.col("_family"))
-    parts = F.transform("_notices", lambda n: F.size(F.array_intersect(n, F.col("_ngrams"))) / F.size(F.array_distinct(n)))
-    found = matched.withColumn("agreement", F.array_max(parts)).where(F.col("agreement") >= agreement)
-    return found.select("doc_id", "paragraph_no", "family", (1 - F.col("_chances")[0]).alias("certainty"), "agreement")
+    model = train(docs, background_rows)
+    # Few documents name a licence at all; only those are cut into paragraphs.
+    named = docs.select("doc_id", "text").where(_names_licence(F.col("text"))).withColumn("_row", F.monotonically_increasing_id())
+    paragraphs = paragraphs_of(named).select("_row", "doc_id", "paragraph_no", _normal(F.col("paragraph")).alias("_words")).where(F.col("_words").rlike(ANY))
+
+    def found(family: str, pattern: str, certain: bool) -> Column:
+        around = rf"(?<![^ ])(?:[^ ]+ ){{0,{BEFORE}}}{_whole(pattern)}(?: [^ ]+){{0,{AFTER}}}"
+        hits = F.regexp_extract_all("_words", F.lit(around), F.lit(0))
+        return F.transform(hits, lambda w: F.struct(F.lit(family).alias("family"), F.lit(certain).alias("certain"), w.alias("wording"), F.regexp_replace(w, _whole(pattern), "NAME").alias("around")))
+
+    kinds = [found(f, p, False) for f, p in NAMES.items()] + [found(f, p, True) for f, p in PHRASES.items()]
+    hits = paragraphs.select("_row", "doc_id", "paragraph_no", F.explode(F.concat(*kinds)).alias("_hit"))
+    scored = model.transform(_featured(hits.withColumn("_around", F.col("_hit.around"))))
+    certainty = F.when(F.col("_hit.certain"), 1.0).otherwise(vector_to_array("probability")[1])
+    stated = scored.select("_row", "doc_id", "paragraph_no", "_hit.family", F.struct(certainty.alias("certainty"), "_hit.wording").alias("_best")).where("_best.certainty > 0.5")
+    best = stated.groupBy("_row", "doc_id", "paragraph_no", "family").agg(F.max("_best").alias("_best"))
+    return best.select("doc_id", "paragraph_no", "family", "_best.certainty", "_best.wording")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
