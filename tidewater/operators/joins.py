@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lists of entries up to this many rows are shipped whole to every task.
@@ -14,11 +15,10 @@ DEFAULT_BROADCAST_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the
-    DataFrame is returned unchanged and the planner chooses a shuffle join.
+    Beyond the bound the DataFrame is returned unchanged and the planner chooses
+    a shuffle join.
     """
-    size = df.limit(max_rows + 1).count()
-    if size <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df), True
     return df, False
 
@@ -43,33 +43,6 @@ def self_join(
     return joined.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], *left.values(), *right.values())
 
 
-def cogroup(
-    left: DataFrame,
-    right: DataFrame,
-    scope: Sequence[str],
-    key: str,
-    value: str,
-    left_alias: str = "left_vals",
-    right_alias: str = "right_vals",
-) -> DataFrame:
-    """For each scope and key present on either side, both sides' lists of values.
-
-    Lists keep repeats and NULL values, sorted ascending with NULLs first; a
-    side without rows gives an empty list. The two sides are tagged and
-    unioned, so one shuffle and one aggregate serve both lists.
-    """
-    tagged = left.select(*scope, key, F.lit(0).alias("_side"), F.col(value).alias("_v")).unionByName(
-        right.select(*scope, key, F.lit(1).alias("_side"), F.col(value).alias("_v"))
-    )
-
-    def side(n: int):
-        # Wrapping the value in a struct keeps NULL values, which collect_list drops.
-        items = F.collect_list(F.when(F.col("_side") == n, F.struct(F.col("_v").alias("v"))))
-        return F.transform(F.sort_array(items), lambda s: s["v"])
-
-    return tagged.groupBy(*scope, key).agg(side(0).alias(left_alias), side(1).alias(right_alias))
-
-
 def self_cogroup(df: DataFrame, scope: Sequence[str], key: str, value: str,
                  left_alias: str = "left_vals", right_alias: str = "right_vals") -> DataFrame:
     """Cogroup of ``df`` with itself: both lists are the key's values, computed once."""
@@ -96,6 +69,19 @@ def matching_rows(
     return df.join(keys, df[column] == keys["_entry"], how)
 
 
+def shipped_entries(entries: DataFrame, entry: str = "entry", max_rows: int = DEFAULT_BROADCAST_ROWS) -> Callable[[Column], Column]:
+    """A test whether a text equals some entry, for streams: the list reaches every worker once, not with every micro-batch."""
+    if entries.count() > max_rows:
+        raise ValueError(f"more than {max_rows} entries can't be shipped to every worker")
+    listed = entries.sparkSession.sparkContext.broadcast(frozenset(row[0] for row in entries.select(entry).collect() if row[0] is not None))
+
+    @F.pandas_udf("boolean")
+    def is_listed(texts: pd.Series) -> pd.Series:
+        return texts.isin(listed.value)
+
+    return is_listed
+
+
 def entry_match_counts(
     df: DataFrame,
     column: str,

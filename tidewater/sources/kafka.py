@@ -95,13 +95,3 @@ def distinct_records(records: DataFrame, columns: list[str | Column], max_broadc
     joined = numbered.join(repeated, RECORD_KEY, "left")
     kept = joined.where(F.col("_first").isNull() | (F.col("_row") == F.col("_first")))
     return kept.select(*projected.columns)
-
-
-def drop_replayed_stream(records: DataFrame) -> DataFrame:
-    """Drop replayed copies from a live stream, however much later they come.
-
-    The stream's state remembers every record key, so it grows with the topic;
-    a micro-batch only touches the keys it holds. Producer timestamps are not
-    used, so records that are late by producer time are never dropped.
-    """
-    return records.dropDuplicates(RECORD_KEY)
