@@ -1,5 +1,8 @@
 """People jobs on JSON lines and roster lines built here."""
 
+import pytest
+
+from tests.compare import assert_same, duck
 from tidewater.operators.records import Person, person_text, record_schema, with_person
 from tidewater.plans import people
 from tidewater.sources.people_json import read_json_lines
@@ -90,3 +93,23 @@ def test_people_report_prints_its_schema_and_returns_rows(spark, sf001, capsys):
     names = report.where("step = 'names'").count()
     assert names == people.people_select_names(spark, sf001).count() > 0
     assert '"age_plus_one":' in report.where("step = 'age_plus_one'").first().result
+
+
+def test_a_return_to_older_values_is_a_new_version(spark):
+    a, b, c = ("ann", "f", 30), ("ann", "F", 30), ("ann", None, 30)
+    history = {1: [("f1", 1, a), ("f1", 2, a), ("f1", 7, b), ("f2", 1, b), ("f2", 2, a), ("f3", 1, a), ("f4", 1, c), ("f5", 1, c)], 2: [("f2", 5, a)]}
+    rows = [(path, line_no, key, *values) for key, listings in history.items() for path, line_no, values in listings]
+    df = spark.createDataFrame(rows, "path string, line_no int, id int, name string, gender string, age int").repartition(3)
+    assert sorted(map(tuple, people.entry_versions(df).collect())) == [
+        (1, 1, *a, "f1", 1, 2, False), (1, 2, *b, "f1", 7, 2, False), (1, 3, *a, "f2", 2, 2, False), (1, 4, *c, "f4", 1, 2, True), (2, 1, *a, "f2", 5, 1, True),
+    ]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_roster_history_matches_reference_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    con = duck(tables)
+    con.register("roster", people.accepted_roster(spark, tables).toPandas())
+    found = people.roster_history(spark, tables)
+    assert_same(found, con, people.ENTRY_VERSIONS_SQL)
+    assert found.where("current").count() == found.select("id").distinct().count()

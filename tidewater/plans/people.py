@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from tidewater.functions.sql_functions import (
     register_name_functions,
 )
 from tidewater.functions.text import decimal_number
+from tidewater.operators.history import numbered_versions
 from tidewater.operators.joins import self_join
 from tidewater.plans.landed import step_rows
 from tidewater.operators.records import PERSON_SCHEMA, Person, person_text, record_schema, split_accepted, with_person
@@ -48,17 +49,35 @@ def name_self_join(people: DataFrame) -> DataFrame:
     return joined.select(*[f"l_{c}" for c in cols], *[f"r_{c}" for c in cols])
 
 
-def typed_roster(
-    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, schema: StructType = PERSON_SCHEMA
-) -> DataFrame:
-    """Roster lines as people of the given schema; rejected lines go to a quarantine folder."""
+def accepted_roster(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``path, line_no, id, name, gender, age`` of typed roster lines; rejected lines go to a quarantine folder."""
     checked = with_person(read_table(spark, tables_dir, "roster_lines"))
     accepted, rejected = split_accepted(
-        checked, "reason", ["id", "name", "gender", "age"], ["path", "line_no", F.col("value").alias("raw"), "reason"]
+        checked, "reason", ["path", "line_no", "id", "name", "gender", "age"], ["path", "line_no", F.col("value").alias("raw"), "reason"]
     )
     target = quarantine_dir or fresh_subdir(spark, "roster-quarantine")
     rejected.write.mode("overwrite").parquet(target)
-    return accepted.to(schema)
+    return accepted
+
+
+def typed_roster(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, schema: StructType = PERSON_SCHEMA
+) -> DataFrame:
+    """Roster lines as people of the given schema; rejected lines go to a quarantine folder."""
+    return accepted_roster(spark, tables_dir, quarantine_dir).drop("path", "line_no").to(schema)
+
+
+def entry_versions(listings: DataFrame) -> DataFrame:
+    """Every version of each person's entry: ``id, version, name, gender, age, path, line_no, listings, current``.
+
+    ``path`` and ``line_no`` are those of the listing that begins the version.
+    """
+    values = ["name", "gender", "age"]
+    numbered = numbered_versions(listings, "id", "path", "line_no", values)
+    begins = F.min(F.struct("path", "line_no", *values)).alias("_begins")
+    versions = numbered.groupBy("id", "version").agg(begins, F.count(F.lit(1)).alias("listings"))
+    current = F.col("version") == F.max("version").over(Window.partitionBy("id"))
+    return versions.select("id", "version", *[f"_begins.{c}" for c in [*values, "path", "line_no"]], "listings", current.alias("current"))
 
 
 # Jobs over the tables folder.
@@ -137,6 +156,11 @@ def people_text_typed(spark: SparkSession, tables_dir: str, quarantine_dir: str
     return spark.sql("SELECT id, name, gender, age FROM {people} WHERE age < 30", people=typed)
 
 
+def roster_history(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every version of each person's roster entry, the current one marked."""
+    return entry_versions(accepted_roster(spark, tables_dir, quarantine_dir))
+
+
 def people_records_reflect(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Roster people with id above 2, columns in property-name order, rendered as record text."""
     typed = typed_roster(spark, tables_dir, quarantine_dir, record_schema(Person))
@@ -180,3 +204,19 @@ SELECT member_id, name,
        coalesce(name, 'null') || '10~' AS tagged
 FROM members
 """
+
+# Versions of roster entries over accepted lines ``roster (path, line_no, id, name, gender, age)``.
+ENTRY_VERSIONS_SQL = """
+WITH o AS (
+  SELECT *, lag([name, gender, CAST(age AS VARCHAR)]) OVER w AS before, [name, gender, CAST(age AS VARCHAR)] AS now,
+         row_number() OVER w AS place FROM roster WINDOW w AS (PARTITION BY id ORDER BY path, line_no)
+),
+v AS (
+  SELECT *, CAST(sum(CASE WHEN place = 1 OR before IS DISTINCT FROM now THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY id ORDER BY place) AS INTEGER) AS version FROM o
+)
+SELECT id, version, arg_min(name, place) AS name, arg_min(gender, place) AS gender, arg_min(age, place) AS age,
+       arg_min(path, place) AS path, arg_min(line_no, place) AS line_no, count(*) AS listings,
+       version = max(version) OVER (PARTITION BY id) AS current
+FROM v GROUP BY id, version
+"""
