@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -131,13 +132,26 @@ def test_whole_jobs_return_the_rows_of_every_step(spark, tmp_path):
     assert [r["folded"] for r in results(job, "fold")] == ["a 100****b 200****c 300****a 100****b 500****c 600"]
     assert [r["count"] for r in results(job, "count")] == [6]
     assert len(results(job, "self_join")) == 2 * 2 + 4 and len(results(job, "union")) == 12
-    assert {(r["partitions"], r["partition"]) for r in results(job, "repartition")} == {(6, p) for p in range(6)}
+    spread = results(job, "repartition")
+    assert len(spread) == 6 and {r["partitions"] for r in spread} == {len({r["partition"] for r in spread})}
     assert {r["token"]: r["total"] for r in results(job, "running_totals")}["a"] == 2
     job = windows.window_operators_job(spark, str(tmp_path)).cache()
     assert [r["count"] for r in results(job, "count")] == [12, 12, 12]
     assert sorted(r["total"] for r in results(job, "reduce_by_key_until_gone") if r["token"] == "a") == [0, 2, 2]
 
 
-def test_a_batch_is_spread_evenly_and_shown_in_part(spark):
-    shown = landed.spread_batches(make_lines(spark, [f"k {i}" for i in range(20)]), partitions=8, show=16).collect()
-    assert len(shown) == 16 and {r.partitions for r in shown} == {8} and {r.partition for r in shown} == set(range(8))
+def test_lines_are_spread_and_shown_in_part(spark):
+    lines = make_lines(spark, [f"k {i}" for i in range(400)])
+    spread = landed.spread_batches(lines, partitions=8).collect()
+    assert sorted(r.line_no for r in spread) == list(range(1, 401)) and {r.partitions for r in spread} == {8}
+    held = Counter(r.partition for r in spread)
+    assert set(held) == set(range(8)) and max(held.values()) <= 2 * min(held.values())
+    shown = Counter(r.partition for r in landed.spread_batches(lines, partitions=8, show=16).collect())
+    assert shown == {p: 2 for p in range(8)}
+
+
+def test_folds_join_the_blocks_of_long_files_in_order(spark, monkeypatch):
+    lines = make_lines(spark, [f"w{i}" for i in range(2500)]).repartition(7)
+    assert [r.folded for r in landed.batch_folds(lines).collect()] == ["****".join(f"w{i}" for i in range(2500))]
+    folds = windows.window_folds(lines).collect()
+    assert {(r.tokens, r.total) for r in folds} == {("**".join(f"w{i}" for i in range(2500)), 2500)} and len(folds) == 3

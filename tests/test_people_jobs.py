@@ -1,5 +1,9 @@
 """People jobs on JSON lines and roster lines built here."""
 
+import json
+import re
+from collections import Counter
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -113,3 +117,25 @@ def test_roster_history_matches_reference_sql(spark, data_root, folder):
     found = people.roster_history(spark, tables)
     assert_same(found, con, people.ENTRY_VERSIONS_SQL)
     assert found.where("current").count() == found.select("id").distinct().count()
+
+
+def test_numbers_keep_their_literal_text(spark):
+    lines = [('{"age": 20.50, "name": "a"}',), ('{"age": 1e2}',), ('{"name": 12345678901234567890123.10, "age": -0}',), ('{"age":\n 7}',)]
+    found = read_json_lines(spark, spark.createDataFrame(lines, "value STRING")).collect()
+    assert {(r.age, r.name, r._corrupt_record) for r in found} == {("20.50", "a", None), ("1e2", None, None), ("-0", "12345678901234567890123.10", None), ("7", None, None)}
+
+
+def test_people_from_strings_and_age_groups_on_odd_rows(spark, data_root):
+    ages, rows = Counter(), 0
+    for (value,) in spark.read.parquet(f"{data_root}/odd/people_json.parquet").select("value").collect():
+        if value.strip(" \t\r\n"):
+            rows += 1
+            try:
+                # Numbers stay text; the lines have no single-quoted text that only a lenient parser reads.
+                person = json.loads(value, parse_int=str, parse_float=str)
+                ages[person.get("age") if isinstance(person, dict) else None] += 1
+            except ValueError:
+                single = re.search(r"^\{.*'age': ?'([^']*)'.*\}$", value)
+                ages[single[1] if single else None] += 1
+    assert {r.age: r["count"] for r in people.people_age_groups(spark, f"{data_root}/odd").collect()} == ages
+    assert people.json_strings_people(spark, f"{data_root}/odd").count() == rows

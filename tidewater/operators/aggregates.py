@@ -27,18 +27,23 @@ def count_by(df: DataFrame, columns: Sequence[str | Column], alias: str = "count
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(alias))
 
 
-def fold_text(
-    df: DataFrame,
-    scope: Sequence[str],
-    text: str,
-    order: Sequence[str],
-    separator: str,
-    alias: str = "folded",
-) -> DataFrame:
-    """Join the texts of each scope group with ``separator``, in the order of ``order``.
-
-    The order columns make the fold deterministic although rows arrive in any
-    order; empty texts keep their place, so separators can be adjacent.
+def text_slices(df: DataFrame, scope: Sequence[str], slices: Sequence[str | Column], order: Sequence[str], text: str, separator: str) -> DataFrame:
+    """``scope, _slice, _text, _texts``: the texts of each slice joined in the order of ``order``, and how many they are.
+
+    ``slices`` cut the order of a fold into consecutive parts, such as files.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct(*order, F.col(text).alias("_t"))))
+    keys = [F.col(c).alias(f"_s{i}") if isinstance(c, str) else c.alias(f"_s{i}") for i, c in enumerate(slices)]
+    joined = df.select(*df.columns, *keys).groupBy(*scope, *[f"_s{i}" for i in range(len(keys))]).agg(
+        F.array_join(F.transform(ordered, lambda s: s["_t"]), separator).alias("_text"), F.count(F.lit(1)).alias("_texts")
+    )
+    return joined.select(*scope, F.struct(*[f"_s{i}" for i in range(len(keys))]).alias("_slice"), "_text", "_texts")
+
+
+def joined_slices(slices: DataFrame, scope: Sequence[str], separator: str, alias: str = "folded", count: str = "_texts") -> DataFrame:
+    """Fold the slices of each scope group into one text, ``alias``, and add up ``count``.
+
+    Only the slices of a group are sorted together, never all of its texts.
     """
-    ordered = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(text).alias("_t"))))
-    return df.groupBy(*scope).agg(F.array_join(F.transform(ordered, lambda s: s["_t"]), separator).alias(alias))
+    ordered = F.sort_array(F.collect_list(F.struct("_slice", "_text")))
+    return slices.groupBy(*scope).agg(F.array_join(F.transform(ordered, lambda s: s["_text"]), separator).alias(alias), F.sum("_texts").alias(count))

@@ -17,11 +17,6 @@ def batch_end(ts: str | Column, seconds: int) -> Column:
     return F.window(ts, _seconds(seconds)).end
 
 
-def with_batch(df: DataFrame, ts: str, seconds: int, name: str = "batch_end") -> DataFrame:
-    """Add the end of each row's tumbling batch."""
-    return df.withColumn(name, batch_end(ts, seconds))
-
-
 def with_sliding_window(df: DataFrame, ts: str, length: int, slide: int) -> DataFrame:
     """One row per (row, window) for every epoch-aligned window of ``length`` seconds
     starting every ``slide`` seconds that holds ``ts``; adds window_start and window_end."""

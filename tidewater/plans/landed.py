@@ -6,11 +6,11 @@ import logging
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_trim
-from tidewater.operators.aggregates import count_by, fold_text, reduce_by_key
+from tidewater.operators.aggregates import count_by, joined_slices, reduce_by_key, text_slices
 from tidewater.operators.batches import batch_end, zero_filled
 from tidewater.operators.joins import entry_match_counts, matching_rows, self_cogroup, self_join
 from tidewater.operators.records import pair_reason, split_accepted, with_pair
@@ -83,12 +83,16 @@ def batch_value_counts(lines: DataFrame, seconds: int = BATCH_SECONDS) -> DataFr
     return count_by(keyed, ["batch_end", "key", "val"]).select("batch_end", "key", "val", "count")
 
 
+def line_blocks(size: int = 1000) -> list[str | Column]:
+    """What cuts the landing order of lines into blocks of at most ``size`` lines of one file."""
+    return ["modified", "path", F.floor(F.col("line_no") / size)]
+
+
 def batch_folds(lines: DataFrame, seconds: int = BATCH_SECONDS, separator: str = "****") -> DataFrame:
-    """``batch_end, folded``: a batch's raw lines joined in landing order."""
+    """``batch_end, folded``: a batch's raw lines joined in landing order, block by block of each file."""
     batched = lines.withColumn("batch_end", batch_end("modified", seconds))
-    return fold_text(batched, ["batch_end"], "value", ["modified", "path", "line_no"], separator).select(
-        "batch_end", "folded"
-    )
+    slices = text_slices(batched, ["batch_end"], line_blocks(), ["line_no"], "value", separator)
+    return joined_slices(slices, ["batch_end"], separator).select("batch_end", "folded")
 
 
 def union_of(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -97,22 +101,24 @@ def union_of(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def spread_batches(lines: DataFrame, partitions: int = 8, seconds: int = BATCH_SECONDS, show: int = 1000) -> DataFrame:
-    """Deal the lines of each batch over ``partitions`` partitions and show up to ``show`` lines of it.
+    """Deal lines out over ``partitions`` partitions and show up to ``show`` lines of each batch.
 
-    Returns ``batch_end, partitions, partition, path, line_no, value``:
-    ``partitions`` counts those that got a line, fewer than asked for in a
-    batch with fewer lines.
+    Returns ``batch_end, partitions, partition, path, line_no, value``, where
+    ``partition`` is the one that held the line and ``partitions`` the number of
+    those that held any of the batch. Which lines meet where is up to Spark, so
+    the dealt lines are written once and read for both.
     """
-    batch = Window.partitionBy("batch_end")
-    place = F.row_number().over(batch.orderBy("modified", "path", "line_no")) - 1
-    dealt = (
-        lines.withColumn("batch_end", batch_end("modified", seconds))
-        .withColumn("_place", place)
-        .withColumn("partition", F.col("_place") % partitions)
-        .withColumn("partitions", F.max("partition").over(batch) + 1)
+    dealt = lines.repartition(partitions).select(
+        batch_end("modified", seconds).alias("batch_end"), F.spark_partition_id().alias("partition"), "path", "line_no", "value"
     )
-    spread = dealt.where(F.col("_place") < show).repartition("batch_end", "partition")
-    return spread.select("batch_end", "partitions", "partition", "path", "line_no", "value")
+    folder = fresh_subdir(lines.sparkSession, "spread-lines")
+    dealt.write.parquet(folder)
+    dealt = lines.sparkSession.read.parquet(folder)
+    held = dealt.groupBy("batch_end").agg(F.count_distinct("partition").cast("int").alias("partitions"))
+    # Each partition shows its share of a batch, so no task sorts a whole batch.
+    place = F.row_number().over(Window.partitionBy("batch_end", "partition").orderBy("path", "line_no"))
+    shown = dealt.withColumn("_place", place).join(held, "batch_end").where(F.col("_place") <= F.floor(F.lit(show) / F.col("partitions")))
+    return shown.select("batch_end", "partitions", "partition", "path", "line_no", "value")
 
 
 def identity_with_log(batch: DataFrame) -> DataFrame:
@@ -250,7 +256,9 @@ def step_rows(steps: dict[str, DataFrame]) -> DataFrame:
 
 def keyed_line_stream_ops(spark: SparkSession, tables_dir: str, prefix: str = "a 100") -> DataFrame:
     """All outputs of the watched-folder job for each 5-second batch, as ``step, result``."""
-    lines = landed_lines(spark, tables_dir)
+    folder = fresh_subdir(spark, "landed-lines")
+    landed_lines(spark, tables_dir).write.parquet(folder)  # copies are dropped once for all steps
+    lines = spark.read.parquet(folder)
     return step_rows(
         {
             "cogroup": batch_cogroup(lines),

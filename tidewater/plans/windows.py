@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import SPACE, java_split
-from tidewater.operators.aggregates import fold_text
+from tidewater.operators.aggregates import joined_slices, text_slices
 from tidewater.operators.batches import sliding_counts, with_sliding_window, zero_filled
 from tidewater.operators.tokens import explode_tokens
-from tidewater.plans.landed import FIRST_LANDING_SQL, SPACE_FIELDS_SQL, TRIM_CHARS, landed_lines, step_rows
+from tidewater.plans.landed import FIRST_LANDING_SQL, SPACE_FIELDS_SQL, TRIM_CHARS, landed_lines, line_blocks, step_rows
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -47,12 +47,9 @@ def window_value_counts(lines: DataFrame, length: int = 15, slide: int = 5) -> D
 
 def window_folds(lines: DataFrame, length: int = 15, slide: int = 5, separator: str = "**") -> DataFrame:
     """``window_start, window_end, tokens, total``: a window's tokens joined in landing order, and their count."""
-    windowed = with_sliding_window(line_tokens(lines), "modified", length, slide)
-    folded = fold_text(
-        windowed, ["window_start", "window_end"], "token", ["modified", "path", "line_no", "position"], separator, "tokens"
-    )
-    totals = windowed.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("total"))
-    return folded.join(totals, ["window_start", "window_end"]).select("window_start", "window_end", "tokens", "total")
+    slices = text_slices(line_tokens(lines), ["modified"], line_blocks(), ["line_no", "position"], "token", separator)
+    folded = joined_slices(with_sliding_window(slices, "modified", length, slide), ["window_start", "window_end"], separator, "tokens", "total")
+    return folded.select("window_start", "window_end", "tokens", "total")
 
 
 def window_key_sums(lines: DataFrame, length: int = 21, slide: int = 10) -> DataFrame:
@@ -61,12 +58,12 @@ def window_key_sums(lines: DataFrame, length: int = 21, slide: int = 10) -> Data
     return counts.select("window_start", "window_end", "token", "total")
 
 
-def window_key_sums_with_zeros(spark: SparkSession, lines: DataFrame, length: int = 20, slide: int = 10) -> DataFrame:
+def window_key_sums_with_zeros(spark: SparkSession, lines: DataFrame, length: int = 20, slide: int = 10, span: int = 1000) -> DataFrame:
     """``window_end, token, total``, where a token keeps a row (0 when absent) in every window
     from its first one to the last window holding any token.
 
-    The rows a token is owed are generated as a distributed range per token,
-    then the real sums are joined on; no list of windows is ever collected.
+    The windows that a token is owed are generated in two steps, first every
+    ``span`` windows and then those in between, so no long list of them is held.
     """
     sums = sliding_counts(line_tokens(lines), "modified", ["token"], length, slide, alias="total")
     sums = sums.select("window_end", "token", "total")
@@ -74,10 +71,11 @@ def window_key_sums_with_zeros(spark: SparkSession, lines: DataFrame, length: in
     if last is None:
         return spark.createDataFrame([], "window_end TIMESTAMP, token STRING, total BIGINT")
     firsts = sums.groupBy("token").agg(F.min("window_end").alias("_first"))
-    step = F.make_interval(secs=F.lit(slide))
-    owed = firsts.select(
-        "token", F.explode(F.sequence("_first", F.lit(last).cast("timestamp"), step)).alias("window_end")
-    )
+    every = lambda start, end, seconds: F.explode(F.sequence(start, end, F.make_interval(secs=F.lit(seconds))))
+    last = F.lit(last).cast("timestamp")
+    spans = firsts.select("token", every("_first", last, slide * span).alias("_from"))
+    until = F.least(last, F.col("_from") + F.make_interval(secs=F.lit(slide * (span - 1))))
+    owed = spans.select("token", every("_from", until, slide).alias("window_end"))
     joined = owed.join(sums, ["window_end", "token"], "left")
     return joined.select("window_end", "token", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
 

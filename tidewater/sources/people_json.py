@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import fresh_subdir
+
 CORRUPT = "_corrupt_record"
 
 # Options shared by inference and parsing: single-quoted strings and names
@@ -15,6 +17,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
 }
+RECORD_SEPARATOR = "\x1e"
 
 
 def non_blank(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -22,34 +25,18 @@ def non_blank(lines: DataFrame, text: str = "value") -> DataFrame:
     return lines.where(F.btrim(F.col(text), F.lit(" \t\r\n")) != F.lit(""))
 
 
-def infer_schema(spark: SparkSession, lines: DataFrame, text: str = "value", sampling_ratio: float = 1.0) -> T.StructType:
-    """Infer the union schema of the JSON strings in ``lines[text]``.
+def read_json_lines(spark: SparkSession, lines: DataFrame, text: str = "value", sampling_ratio: float = 1.0) -> DataFrame:
+    """Infer a schema from the JSON strings in ``lines[text]``, then parse them all with it.
 
-    Scalars are inferred as text, so a JSON number keeps its literal text and
-    a field whose type varies between lines still gets one type. The result
-    has the fields in code-point order plus the corrupt-record column.
+    Columns are the union of the fields in code-point order, after the
+    corrupt-record column. Scalars are text and numbers keep their literal text,
+    which Spark's reader does for files only: the strings are therefore written once,
+    parted by a character that JSON doesn't allow in a text. A malformed line
+    gives NULL fields and its text in ``_corrupt_record``.
     """
-    reader = (
-        spark.read.options(**JSON_OPTIONS)
-        .option("primitivesAsString", "true")
-        .option("samplingRatio", str(sampling_ratio))
-    )
-    # PySpark's json() takes only paths and RDDs; the JVM's reads a column of strings without Python.
-    strings = getattr(non_blank(lines, text).select(text)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    inferred = reader._df(reader._jreader.json(strings)).schema
+    folder = fresh_subdir(spark, "json-lines")
+    non_blank(lines, text).select(text).write.option("lineSep", RECORD_SEPARATOR).text(folder)
+    reader = spark.read.options(**JSON_OPTIONS).option("lineSep", RECORD_SEPARATOR)
+    inferred = reader.option("primitivesAsString", "true").option("samplingRatio", str(sampling_ratio)).json(folder).schema
     fields = sorted((f for f in inferred.fields if f.name != CORRUPT), key=lambda f: f.name)
-    return T.StructType([T.StructField(CORRUPT, T.StringType(), True), *fields])
-
-
-def parse_json_lines(lines: DataFrame, schema: T.StructType, text: str = "value") -> DataFrame:
-    """Parse every non-blank line with ``schema``; a malformed line gives NULL fields and its text in ``_corrupt_record``.
-
-    Parsing runs in the JVM, one pass, no Python.
-    """
-    parsed = non_blank(lines, text).select(F.from_json(F.col(text), schema, JSON_OPTIONS).alias("_r"))
-    return parsed.select(*[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
-
-
-def read_json_lines(spark: SparkSession, lines: DataFrame, text: str = "value", sampling_ratio: float = 1.0) -> DataFrame:
-    """Infer a schema from the strings, then parse them all with it."""
-    return parse_json_lines(lines, infer_schema(spark, lines, text, sampling_ratio), text)
+    return reader.schema(T.StructType([T.StructField(CORRUPT, T.StringType()), *fields])).json(folder)
