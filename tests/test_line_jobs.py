@@ -155,3 +155,10 @@ def test_folds_join_the_blocks_of_long_files_in_order(spark, monkeypatch):
     assert [r.folded for r in landed.batch_folds(lines).collect()] == ["****".join(f"w{i}" for i in range(2500))]
     folds = windows.window_folds(lines).collect()
     assert {(r.tokens, r.total) for r in folds} == {("**".join(f"w{i}" for i in range(2500)), 2500)} and len(folds) == 3
+
+
+def test_rows_of_the_windowed_count(spark):
+    lines = make_lines(spark, ["a b"]).unionByName(make_lines(spark, ["c"], T0 + dt.timedelta(seconds=40), "/in/f2.txt"))
+    rows = windows.rows_per_end(windows.window_token_counts(spark, lines)).collect()
+    ends = [T0.replace(second=0) + dt.timedelta(seconds=s) for s in range(5, 60, 5)]
+    assert sorted(map(tuple, rows)) == [(end, 1) for end in ends]

@@ -139,3 +139,12 @@ def test_people_from_strings_and_age_groups_on_odd_rows(spark, data_root):
                 ages[single[1] if single else None] += 1
     assert {r.age: r["count"] for r in people.people_age_groups(spark, f"{data_root}/odd").collect()} == ages
     assert people.json_strings_people(spark, f"{data_root}/odd").count() == rows
+
+
+def test_the_aggregate_merges_partial_counts(spark, sf001):
+    found = people.udaf_name_counts(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") > plan.index("Exchange hashpartitioning(name")  # rows are counted below the shuffle
+    rows = spark.createDataFrame([("a",), (None,), ("a",), (None,), ("b",)], "name STRING")
+    direct = spark.sql("SELECT name, CountSameName(name) AS n FROM {rows} GROUP BY name", rows=rows)
+    assert {r.name: r.n for r in direct.collect()} == {"a": 2, None: 2, "b": 1}

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.functions.sql_functions import (
     COUNT_SAME_NAME_SQL,
+    counted_parts,
     register_count_same_name,
     register_name_functions,
 )
@@ -184,7 +185,7 @@ def udf_name_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def udaf_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members counted per name with the registered mergeable aggregate."""
     register_count_same_name(spark)
-    return spark.sql(COUNT_SAME_NAME_SQL, table=read_table(spark, tables_dir, "members").select("name"))
+    return spark.sql(COUNT_SAME_NAME_SQL, parts=counted_parts(read_table(spark, tables_dir, "members"), "name"))
 
 
 # Reference SQL (DuckDB dialect) for the members jobs.
