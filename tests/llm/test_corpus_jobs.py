@@ -129,6 +129,8 @@ def test_measures_and_cascade(docs, texts):
         windows = Counter(zip(words, words[1:], words[2:]))
         repeated = {k + j for k in range(len(words) - 2) if windows[tuple(words[k : k + 3])] > 1 for j in range(3)}
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in (texts[row.doc_id] or "").split("\n") if WORD.search(line)]
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", texts[row.doc_id] or "")), len(lines) - len(set(lines)))
     verdicts = {r.doc_id: r.failed_rule for r in quality.judge(docs).collect()}
     assert all((verdicts[r.doc_id] is not None) for r in rows if r.n_words < 50 or r.n_repeat_words * 2 > r.n_words)
 
@@ -144,6 +146,33 @@ def test_items_inside_documents_are_found(spark, docs, texts):
     assert {r.doc_id for r in decontamination.clean_documents(docs, items).collect()} == set(texts) - expected
 
 
+def test_items_of_one_to_four_words_are_found(spark):
+    texts = {1: "Xyzzy", 2: "say plugh twice", 3: "plugh say", 4: None, 5: "", 6: "a b c d e f", 7: "a b c d", 8: "the long item has six words here"}
+    items = {1: "xyzzy", 2: "Say plugh", 3: "b c d e", 4: "", 5: None, 6: "long item has six words here"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.contained_items(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_item_shingles, r.n_shared) for r in found) == [(1, 1, 1, 1), (2, 2, 1, 1), (6, 3, 1, 1), (8, 6, 2, 2)]
+    assert decontamination.contained_items(docs.limit(0), docs.selectExpr("doc_id AS item_id", "text")).count() == 0
+    assert decontamination.contained_items(docs, docs.selectExpr("doc_id AS item_id", "text").limit(0)).count() == 0
+
+
+def test_columns_with_names_that_jobs_use_are_kept(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = spark.sql("SELECT 1L AS doc_id, :text AS text, 's' AS source, 7 AS blocks, 'mine' AS failed_rule, map('k', 1) AS tags", args={"text": text})
+    blank = rows.withColumn("text", F.lit(" "))
+    for job, docs in ((mixing.mixed_copies, rows), (quality.good_documents, rows), (near_duplicates.distinct_documents, rows.unionByName(blank))):
+        kept = job(docs).collect()
+        assert {(r.blocks, r.failed_rule, r.tags["k"]) for r in kept} == {(7, "mine", 1)} and len(set(r.text for r in kept)) == docs.count()
+
+
+def test_rules_run_by_rejections_per_cost(spark, monkeypatch):
+    rows = [(" ".join(["#"] * 60),)] * 3 + [(" ".join(f"w{i}" for i in range(80)),)]
+    docs = spark.createDataFrame(rows, "text string")
+    monkeypatch.setattr(quality, "measure_seconds", lambda sample: dict.fromkeys(quality.MEASURES, 1.0) | {"n_repeat_words": 9.0, "n_symbols": 0.1})
+    names = [r.name for r in quality.rule_order(docs, quality.RULES)]
+    assert names[0] == "many_symbols" and names.index("word_length") < names.index("repeated_words")
+
+
 def test_licence_paragraphs_are_found(spark, docs):
     lines = {900: ("apache-2.0", "Licensed under the Apache License, Version 2.0."), 901: ("mit", "This is released under the MIT license"), 902: (None, "My driving license was renewed in May.")}
     more = spark.createDataFrame([(i, f"some words\n\n{t}\nmore words", None, None, None) for i, (_, t) in lines.items()], SCHEMA)

@@ -11,6 +11,8 @@ the full sets of shingles.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,31 @@ def _words(text: Column) -> Column:
     return word_list(F.lower(text))
 
 
-def _shingles(words: Column) -> Column:
-    """The distinct shingles of a list of words as text."""
-    return F.array_distinct(windows(words, SHINGLE, lambda *w: F.concat_ws(" ", *w)))
+def _width(words: Column) -> Column:
+    """Words in a shingle of an item: an item of fewer than ``SHINGLE`` words is a single shingle of its own length."""
+    return F.least(F.size(words), F.lit(SHINGLE))
+
+
+def _shingles(words: Column, widths: Sequence[int]) -> Column:
+    """The distinct shingles of a list of words as text, for each of ``widths``."""
+    return F.array_distinct(F.concat(*[windows(words, w, lambda *run: F.concat_ws(" ", *run)) for w in widths]))
+
+
+def _hashes(words: Column, widths: Sequence[int]) -> Column:
+    return F.concat(*[window_hashes(words, w) for w in widths])
+
+
+def _of_width(words: Column, widths: Sequence[int], shingled: Callable[[Column, Sequence[int]], Column]) -> Column:
+    """An item's own shingles, which have one width."""
+    cases = F
+    for w in widths:
+        cases = cases.when(_width(words) == w, shingled(words, [w]))
+    return cases
 
 
-def item_sketches(items: DataFrame, containment: float) -> DataFrame:
+def item_sketches(items: DataFrame, containment: float, widths: Sequence[int] = (SHINGLE,)) -> DataFrame:
     """Rows ``(item_id, hash)`` of every item's sketch, by size partition."""
-    hashes = F.array_sort(F.array_distinct(window_hashes(F.col("_words"), SHINGLE)))
+    hashes = F.array_sort(F.array_distinct(_of_width(F.col("_words"), widths, _hashes)))
     sized = items.select("item_id", hashes.alias("_hashes")).where(F.size("_hashes") > 0)
     # Partition p holds items of up to 2**p shingles; its bound fixes the sketch length of all of them.
     bound = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("_hashes"))))
@@ -49,17 +68,20 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
 
     ``docs`` has ``(doc_id, text)``, ``items`` has ``(item_id, text)``; the result
     ``(doc_id, item_id, n_item_shingles, n_shared)`` has each pair once. Words are
-    compared in lower case. Texts of under five words, NULL ones included, have
-    no shingles and are in no pair. Rows that share a doc_id count as one
+    compared in lower case. An item of one to four words is held by documents with
+    the same words in a row; texts without words are in no pair. Rows that share a doc_id count as one
     document if any of them holds the item; a NULL id is an id like others.
     """
     items = items.select("item_id", _words(F.col("text")).alias("_words")).dropDuplicates()
-    sketches = stored(item_sketches(items, containment), "item-sketches")
+    # Documents are cut into runs of five words, and into shorter ones only if there are such items.
+    lengths = items.where(F.size("_words") > 0).select(_width(F.col("_words")).alias("w")).distinct().collect()
+    widths = sorted({row.w for row in lengths}) or [SHINGLE]
+    sketches = stored(item_sketches(items, containment, widths), "item-sketches")
     largest = sketches.agg(F.max("hash")).first()[0]
     if largest is None:
         largest = -(1 << 63)
     probes = docs.select("doc_id", _words(F.col("text")).alias("_words"))
-    small = let(window_hashes(F.col("_words"), SHINGLE), lambda h: F.filter(h, lambda x: x <= F.lit(largest)))
+    small = let(_hashes(F.col("_words"), widths), lambda h: F.filter(h, lambda x: x <= F.lit(largest)))
     probes = probes.select("doc_id", F.explode(small).alias("hash"))
     sketches, _ = bounded_broadcast(sketches, SKETCH_ROWS)
     hits = stored(probes.join(sketches, "hash").select("doc_id", "item_id").distinct(), "item-hits")
@@ -69,9 +91,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     found, _ = bounded_broadcast(found)
     texts = docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
     texts = texts.select("doc_id", "_items", _words(F.col("text")).alias("_words"))
-    texts = texts.select("doc_id", "_items", _shingles(F.col("_words")).alias("_held"))
+    texts = texts.select("doc_id", "_items", _shingles(F.col("_words"), widths).alias("_held"))
     pairs = texts.select("doc_id", "_held", F.explode("_items").alias("_item"))
-    wanted = items.select(F.col("item_id").alias("_item_id"), _shingles(F.col("_words")).alias("_wanted"))
+    wanted = items.select(F.col("item_id").alias("_item_id"), _of_width(F.col("_words"), widths, _shingles).alias("_wanted"))
     wanted, _ = bounded_broadcast(wanted, ITEM_ROWS)
     pairs = pairs.join(wanted, F.col("_item.item_id").eqNullSafe(F.col("_item_id")))
     shared = F.size(F.array_intersect("_wanted", "_held"))

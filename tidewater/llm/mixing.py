@@ -98,7 +98,7 @@ def mix(
     sized = docs.withColumn("size", word_count(F.col("text")))
     sources = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
     quotas = apportion(source_targets(sources, weights, share, most), block_words)
-    quotas, _ = bounded_broadcast(quotas.withColumnRenamed("source", "_source"))
+    quotas, _ = bounded_broadcast(quotas.withColumnsRenamed({"source": "_source", "blocks": "_blocks"}))
     rows = sized.join(quotas, sized["source"].eqNullSafe(quotas["_source"]), "left").drop("_source")
 
     shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
@@ -109,7 +109,7 @@ def mix(
     rows = rows.withColumns({"_end": F.sum("size").over(line), "_length": F.sum("size").over(shard)})
 
     # One divisor serves all shards of a source: each gets its share of the blocks, rounded, as words of its ring.
-    quota = F.round(F.col("blocks") * F.col("_length") / F.greatest("source_size", F.lit(1))) * block_words
+    quota = F.round(F.col("_blocks") * F.col("_length") / F.greatest("source_size", F.lit(1))) * block_words
     rows = rows.withColumn("_quota", F.least(quota, F.col("_length") * most).cast("long"))
     ring = F.greatest("_length", F.lit(1))
     turns, rest = F.floor(F.col("_quota") / ring), F.col("_quota") % ring

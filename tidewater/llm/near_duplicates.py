@@ -252,7 +252,9 @@ def distinct_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     copies, _ = bounded_broadcast(copies, CANDIDATE_IDS)
     # Rows without words are in no group, so only those equal in all columns are the same.
     blank = F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE)) == ""
-    rows = docs.withColumns({"_text_id": _text_id(), "_blank": F.when(blank, F.struct(*docs.columns))})
+    # As JSON, columns that can't be compared, such as maps, can be.
+    whole = F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"})
+    rows = docs.withColumns({"_text_id": _text_id(), "_blank": F.when(blank, whole)})
     rows = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("_copy_id")) & F.col("_text_id").eqNullSafe(F.col("_copy_text_id")), "left_anti")
     return rows.dropDuplicates(["doc_id", "_text_id", "_blank"]).select(*docs.columns)
 

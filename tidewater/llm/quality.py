@@ -1,19 +1,21 @@
 """Quality rules as a short-circuit cascade, cheapest rejection first.
 
-Each rule reads one or two measures of a text. On a sample, the cascade
-estimates how much text and how many words a rule goes through and how many
-documents it rejects; then it runs the rules in order of rejections per cost,
-and a document that one rule rejects is spared all later ones.
+Each rule reads one or two measures of a text. On a sample, the measures are
+timed and the documents counted that each rule rejects; then the rules run in
+order of rejections per cost, and a document that one rule rejects is spared all
+later ones.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import stored
 from tidewater.llm.words import WHITE_SPACE, let, window_hashes, word_list
 from tidewater.sources.tables import read_table
 
@@ -67,16 +69,9 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_repeat_words": lambda text, words: repeated_words(words),
 }
 
-# Rough work of a measure for each character and each word of a text, relative to counting words.
-WORK: dict[str, tuple[float, float]] = {
-    "n_words": (0.0, 0.0),
-    "word_chars": (0.1, 1.0),
-    "n_symbols": (1.0, 0.0),
-    "n_capitals": (2.0, 0.0),
-    "n_lines": (0.5, 0.0),
-    "n_dup_lines": (1.0, 0.0),
-    "n_repeat_words": (0.0, 30.0),
-}
+# Documents on which costs and rejections are estimated, and how often each measure is timed.
+SAMPLE_ROWS = 5_000
+TIMINGS = 2
 
 
 @dataclass(frozen=True)
@@ -101,19 +96,38 @@ RULES = BASE_RULES + (
 )
 
 
-def rule_order(measured: DataFrame, rules: Sequence[Rule], sample: float) -> list[Rule]:
-    """``rules`` by rejected share of the sample per unit of work, highest first; one job over the sample.
+def measure_seconds(sample: DataFrame) -> dict[str, float]:
+    """How long each measure takes on a sample ``(text, _words)`` of documents, above just reading it."""
+
+    def seconds(column: Column) -> float:
+        times = []
+        for _ in range(TIMINGS):
+            start = time.perf_counter()
+            sample.agg(F.sum(column)).collect()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    reading = seconds(F.octet_length("text") + F.size("_words"))
+    return {m: max(seconds(measure(F.col("text"), F.col("_words"))) - reading, 0.0) for m, measure in MEASURES.items()}
+
+
+def rule_order(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """``rules`` by rejected share of a sample per second of work, highest first.
 
-    ``measured`` holds every measure that the rules read. A sample without rows
-    leaves the rules in the given order.
+    About ``sample_rows`` documents are drawn and split into words once; on them,
+    every measure is timed and every rule applied. The order decides how much
+    work is spared, never which documents are kept. A sample without rows leaves
+    the rules in the given order.
     """
-    chars, words = F.avg(F.col("word_chars")), F.avg(F.col("n_words"))
-    rejected = [F.avg(r.fails(*[F.col(m) for m in r.reads]).cast("int")) for r in rules]
-    row = measured.sample(sample, seed=17).agg(chars, words, *rejected).first()
-    chars, words, rejected = row[0] or 0.0, row[1] or 0.0, [x or 0.0 for x in row[2:]]
-    cost = [1 + sum(WORK[m][0] * chars + WORK[m][1] * words for m in r.reads) for r in rules]
-    order = sorted(range(len(rules)), key=lambda i: -rejected[i] / cost[i])
-    return [rules[i] for i in order]
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    drawn = docs.select("text").sample(share, seed=17)
+    sample = stored(drawn.select(F.coalesce("text", F.lit("")).alias("text"), word_list(F.col("text")).alias("_words")), "quality-sample")
+    measures = {m: measure(F.col("text"), F.col("_words")) for m, measure in MEASURES.items()}
+    rejected = sample.agg(*[F.avg(r.fails(*[measures[m] for m in r.reads]).cast("int")) for r in rules]).first()
+    seconds = measure_seconds(sample)
+    # Even a rule that costs nothing to measure takes a moment.
+    gain = [(rejected[i] or 0.0) / (1e-3 + sum(seconds[m] for m in r.reads)) for i, r in enumerate(rules)]
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain[i])]
 
 
 def first_failure(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
@@ -131,24 +145,26 @@ def with_measures(docs: DataFrame, names: Sequence[str] = tuple(MEASURES)) -> Da
     return split.select(*kept, *[MEASURES[m](F.col("text"), F.col("_words")).alias(m) for m in names])
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample: float = 0.01) -> DataFrame:
-    """Add ``failed_rule`` to documents ``(text, ...)``: the rule that rejects it, NULL for kept ones.
+def _verdict(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> Column:
+    """The rule that rejects ``text``, NULL for kept documents."""
+    order, text = rule_order(docs, rules, sample_rows), F.col("text")
+    # Bound within one expression, so that a filter on the verdict doesn't split the text once for each rule.
+    return let(word_list(text), lambda words: first_failure(order, {m: f(text, words) for m, f in MEASURES.items()}))
+
 
-    NULL, empty and blank texts have no words and fail ``few_words``. Equal rows
-    get equal verdicts. ``sample`` is the share of documents on which the order
-    of the rules is estimated; it never changes which documents are kept.
+def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Add ``failed_rule`` to documents ``(text, ...)``: a rule that rejects it, NULL for kept ones.
+
+    NULL, empty and blank texts have no words and are rejected. If several rules
+    reject a document, the one that is named depends on their order.
     """
-    order = rule_order(with_measures(docs.select("text")), rules, sample)
     kept = [c for c in docs.columns if c != "failed_rule"]
-    text = F.col("text")
-    # Bound within one expression, so that a filter on the verdict doesn't split the text once for each rule.
-    verdict = let(word_list(text), lambda words: first_failure(order, {m: f(text, words) for m, f in MEASURES.items()}))
-    return docs.select(*kept, verdict.alias("failed_rule"))
+    return docs.select(*kept, _verdict(docs, rules, sample_rows).alias("failed_rule"))
 
 
-def good_documents(docs: DataFrame, **options) -> DataFrame:
+def good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    return judge(docs, **options).where(F.col("failed_rule").isNull()).select(*docs.columns)
+    return docs.where(_verdict(docs, rules, sample_rows).isNull())
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +172,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     measured = with_measures(docs)
     measures = {m: F.col(m) for m in MEASURES}
-    order = rule_order(measured, RULES, 0.01)
+    order = rule_order(docs, RULES)
     base_failed = first_failure(BASE_RULES, measures).isNotNull()
     kept = F.when(base_failed, F.lit(False)).otherwise(first_failure(order, measures).isNull())
     return measured.select(
