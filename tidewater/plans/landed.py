@@ -13,7 +13,7 @@ from tidewater.functions.text import java_trim
 from tidewater.operators.aggregates import count_by, joined_slices, reduce_by_key, text_slices
 from tidewater.operators.batches import batch_end, zero_filled
 from tidewater.operators.joins import entry_match_counts, matching_rows, self_cogroup, self_join
-from tidewater.operators.records import pair_reason, split_accepted, with_pair
+from tidewater.operators.records import pair_reason, split_accepted, with_pair, with_person
 from tidewater.operators.tokens import explode_tokens
 from tidewater.sources.lines import LINE_COLUMNS, first_landing
 from tidewater.session import fresh_subdir
@@ -157,6 +157,25 @@ def blocklisted_lines(lines: DataFrame, entries: DataFrame, seconds: int = BATCH
     return matching_rows(trimmed, "line", entries.select("entry"), "entry").select("batch_end", "path", "line_no", "line")
 
 
+def relandings(rows: DataFrame) -> DataFrame:
+    """Files that landed more than once: ``path, first_modified, last_modified, lines, changed, added``.
+
+    ``rows`` holds every landing of every line. ``changed`` counts lines that had more
+    than one text, ``added`` those that were not there when the file first landed.
+    """
+    lines = rows.groupBy("path", "line_no").agg(
+        F.min("modified").alias("first"), F.max("modified").alias("last"), F.count(F.lit(1)).alias("rows"),
+        (F.min("value") != F.max("value")).cast("int").alias("changed"),
+    )
+    # Lines that appeared at one time are put together first, so a long file is combined before the shuffle.
+    times = lines.groupBy("path", "first").agg(F.max("last").alias("last"), F.max("rows").alias("rows"), F.count(F.lit(1)).alias("lines"), F.sum("changed").alias("changed"))
+    files = times.groupBy("path").agg(
+        F.min("first").alias("first_modified"), F.max("last").alias("last_modified"), F.sum("lines").alias("lines"),
+        F.sum("changed").alias("changed"), (F.sum("lines") - F.min_by("lines", "first")).alias("added"), F.max("rows").alias("_rows"),
+    )
+    return files.where("first_modified <> last_modified OR _rows > 1").drop("_rows")
+
+
 def token_totals(lines: DataFrame) -> DataFrame:
     """``token, total``: occurrences of each trimmed space-separated token."""
     tokens = explode_tokens(lines, "value", trim_tokens=True)
@@ -233,6 +252,18 @@ def line_parse_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir:
     return accepted
 
 
+def relanded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that landed more than once, plain copies told from changed content."""
+    return relandings(read_table(spark, tables_dir, "dropped_lines"))
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``feed, path, reason, lines``: rejected lines of landed and roster files, counted per file and reason."""
+    landed = with_pair(landed_lines(spark, tables_dir)).select(F.lit("landed").alias("feed"), "path", pair_reason().alias("reason"))
+    roster = with_person(read_table(spark, tables_dir, "roster_lines")).select(F.lit("roster").alias("feed"), "path", "reason")
+    return count_by(landed.unionByName(roster).where("reason IS NOT NULL"), ["feed", "path", "reason"], "lines")
+
+
 def line_stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each trimmed token over all landed lines."""
     return token_totals(landed_lines(spark, tables_dir))
@@ -360,3 +391,28 @@ FROM pairs WHERE nf >= 2 AND key <> '' AND val IS NOT NULL"""
 TOKEN_TOTALS_SQL = f"""WITH {FIRST_LANDING_SQL},
 t AS (SELECT unnest({SPACE_FIELDS_SQL}) AS token FROM lines)
 SELECT trim(token, {TRIM_CHARS}) AS token, count(*) AS total FROM t GROUP BY 1"""
+
+RELANDED_FILES_SQL = """
+WITH f AS (SELECT path, min(modified) AS a, max(modified) AS z FROM dropped_lines GROUP BY path),
+l AS (
+  SELECT d.path, line_no, count(*) AS n, count(DISTINCT value) AS texts, bool_or(modified = a) AS early
+  FROM dropped_lines d JOIN f ON f.path = d.path GROUP BY d.path, line_no
+)
+SELECT f.path, make_timestamp(epoch_us(a)) AS first_modified, make_timestamp(epoch_us(z)) AS last_modified, count(*) AS lines,
+       count(*) FILTER (WHERE texts > 1) AS changed, count(*) FILTER (WHERE NOT early) AS added
+FROM f JOIN l ON l.path = f.path GROUP BY f.path, a, z HAVING a <> z OR max(n) > 1
+"""
+
+QUARANTINE_REPORT_SQL = PAIRS_OF_LINES_SQL + f""",
+r AS (SELECT path, {SPACE_FIELDS_SQL} AS f FROM roster_lines),
+p AS (
+  SELECT path, len(f) AS nf, regexp_full_match(trim(f[1], {TRIM_CHARS}), '[+-]?[0-9]+') AND TRY_CAST(trim(f[1], {TRIM_CHARS}) AS INTEGER) IS NOT NULL AS id,
+         regexp_full_match(trim(f[4], {TRIM_CHARS}), '[+-]?[0-9]+') AND TRY_CAST(trim(f[4], {TRIM_CHARS}) AS INTEGER) IS NOT NULL AS age FROM r
+),
+bad AS (
+  SELECT 'landed' AS feed, path, CASE WHEN nf < 2 THEN 'missing field' WHEN key = '' THEN 'empty key' WHEN val IS NULL THEN 'bad integer' END AS reason FROM pairs
+  UNION ALL
+  SELECT 'roster', path, CASE WHEN nf < 4 THEN 'missing field' WHEN NOT id THEN 'bad id' WHEN NOT age THEN 'bad age' END FROM p
+)
+SELECT feed, path, reason, count(*) AS lines FROM bad WHERE reason IS NOT NULL GROUP BY ALL
+"""
