@@ -139,7 +139,7 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
 def train(docs: DataFrame, background_rows: int = BACKGROUND_ROWS) -> LogisticRegressionModel:
     """Fit the classifier on statements and mentions, alone and amid words of up to ``background_rows`` documents."""
     draw = random.Random(29)
-    plain = docs.select(_normal(F.substring("text", 1, 2000)).alias("words")).where(~F.col("words").rlike(ANY))
+    plain = docs.select(_normal(F.col("text")).alias("words")).where(~F.col("words").rlike(ANY))
     words = [w for row in plain.take(background_rows) for w in row.words.split()] or ["and"]
     some = lambda most: [draw.choice(words) for _ in range(draw.randint(0, most))]
     rows = []
