@@ -190,12 +190,24 @@ def test_wrapped_and_differently_worded_licences_are_found(spark, docs):
         ("public-domain", "The authors have released this text into the public domain."), ("all-rights-reserved", "(c) A. Writer. All rights\nreserved."),
         ("cc-by-nc", "Available under CC BY-NC-SA 4.0"), ("cc-by", "Photo licensed under Creative Commons Attribution 4.0"), ("bsd", "This tool is BSD-3-Clause licensed."),
     ]
-    plain = ["Wir fahren mit dem Zug.", "Critics wrote at length about the history of the Apache License.", "The general public was in the library."]
+    stated += [("unknown", t) for t in ("Licensed under the EUPL.", "This database is made available under the Open Database License.", "Released under the Microsoft Public License (MS-PL).", "Licensed under the Zorblatt Community Licence 1.3.")]
+    plain = [
+        "Wir fahren mit dem Zug.", "Critics wrote at length about the history of the Apache License.", "The general public was in the library.",
+        "This essay explains why all rights reserved is an outdated phrase.", "Students compared the MIT and BSD licenses in class.", "You need a licence to fish here.",
+    ]
     rows = [(i, f"some words\n\n\nmore words here\n{t}\nand others") for i, t in enumerate([*[t for _, t in stated], *plain])]
     found = licences.find_licences(docs.select("doc_id", "text").where("doc_id >= 100").unionByName(spark.createDataFrame(rows, "doc_id long, text string")))
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found.collect()) == [(i, 4, family) for i, (family, _) in enumerate(stated)]
 
 
+def test_the_classifier_decides_and_the_templates_confirm(spark, docs, monkeypatch):
+    rows = spark.createDataFrame([(1, "Released under the MIT License."), (2, "Two ways: under the MIT License, and for all those who can not use it, under the GPL v3.")], "doc_id long, text string")
+    families = lambda: sorted((r.doc_id, r.family) for r in licences.find_licences(rows).collect())
+    assert families() == [(1, "mit"), (2, "gpl"), (2, "mit")]
+    monkeypatch.setattr(licences, "LIKENESS", 1.1)
+    assert families() == [(1, "unknown"), (2, "unknown")]
+
+
 def test_shards_are_even_stable_and_move_little(docs):
     names = sharding.shard_names(20)
     owners = sharding.slot_table(names)
