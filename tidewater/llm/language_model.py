@@ -28,10 +28,10 @@ from tidewater.sources.tables import read_table
 
 # The end of a text as a token; words have other hashes.
 END = np.uint64(0x5EED0FE17D)
-# At most so many words are listed, the most frequent ones; the list goes to every task.
-LISTED = 1 << 17
+# Words are listed that occur so often and are at least this share of all tokens. So the list, which goes to every task, can't pass a million.
 LEAST_COUNT = 5
-OWN_CLASSES = 256
+LEAST_SHARE = 1e-6
+OWN_CLASSES = 2048
 SHARED_CLASSES = 48
 WIDTH = 16
 NOISE = 64
@@ -80,12 +80,12 @@ class Vocabulary:
 def make_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
     """List the frequent tokens; how often a rare word is one never seen follows from the words seen once."""
     end = int(END.view(np.int64))
-    top = counts.where((F.col("n") >= LEAST_COUNT) | (F.col("token") == end))
-    top = top.orderBy(F.col("token") != end, F.col("n").desc(), "token").limit(LISTED).toPandas()
+    top = counts.where((F.col("n") >= max(LEAST_COUNT, LEAST_SHARE * total)) | (F.col("token") == end))
+    top = top.orderBy(F.col("token") != end, F.col("n").desc(), "token").toPandas()
     tokens, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     # After the end and the classes of one word, each further class covers the same ratio of ranks.
     rank = np.arange(len(n))
-    shared = np.log(np.maximum(rank, OWN_CLASSES) / OWN_CLASSES) / np.log(LISTED / OWN_CLASSES) * SHARED_CLASSES
+    shared = np.log(np.maximum(rank, OWN_CLASSES) / OWN_CLASSES) / np.log(max(len(n) / OWN_CLASSES, 2.0)) * SHARED_CLASSES
     classes = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + np.minimum(shared.astype(int), SHARED_CLASSES - 1))
     class_counts = np.bincount(classes, weights=n, minlength=OWN_CLASSES + SHARED_CLASSES + 1)
     class_counts[-1] = total - n.sum()
@@ -143,12 +143,10 @@ class LogBilinear:
         """
         R, A, B, Q, bias = self.values
         first, second = R @ A @ Q.T, R @ B @ Q.T + bias
-        sums = np.empty((len(bias), len(bias)), dtype=np.float32)
-        for a in range(len(bias)):
-            scores = first[a] + second
-            most = scores.max(axis=1)
-            sums[a] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
-        return first, second, sums
+        # The sum of exp(x + y) over classes is a product of matrices; taking out each row's maximum keeps it in range.
+        most = [t.max(axis=1, keepdims=True).astype(np.float64) for t in (first, second)]
+        sums = np.log(np.exp(first - most[0]) @ np.exp(second - most[1]).T + 1e-300) + most[0] + most[1].T
+        return first, second, sums.astype(np.float32)
 
 
 def _contexts(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
