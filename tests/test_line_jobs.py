@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests.compare import bag
 from tidewater.plans import landed, windows
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 1)
@@ -124,6 +125,15 @@ def results(df, step):
     return [json.loads(r.result) for r in df.where(F.col("step") == step).collect()]
 
 
+def test_zero_rows_are_filled_in_by_many_tasks_without_a_join(spark, monkeypatch):
+    whole = windows.window_key_sums_with_zeros(spark, gap_stream(spark), 20, 10)
+    assert "Join" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(windows, "FILLED_ROWS", 2)
+    parts = windows.window_key_sums_with_zeros(spark, gap_stream(spark), 20, 10, span=2)
+    assert parts.rdd.getNumPartitions() > 1
+    assert bag(parts.collect()) == bag(whole.collect())
+
+
 def test_whole_jobs_return_the_rows_of_every_step(spark, tmp_path):
     lines = [("f", i, T0, v) for i, v in enumerate(["a 100", "b 200", "c 300", "a 100", "b 500", "c 600"], 1)]
     spark.createDataFrame(lines, "path STRING, line_no INT, modified TIMESTAMP, value STRING").write.parquet(f"{tmp_path}/dropped_lines.parquet")

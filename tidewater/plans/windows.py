@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import SPACE, java_split
@@ -58,26 +58,33 @@ def window_key_sums(lines: DataFrame, length: int = 21, slide: int = 10) -> Data
     return counts.select("window_start", "window_end", "token", "total")
 
 
+# Rows that one task fills in, so that the number of tasks follows the size of the result.
+FILLED_ROWS = 5_000_000
+
+
 def window_key_sums_with_zeros(spark: SparkSession, lines: DataFrame, length: int = 20, slide: int = 10, span: int = 1000) -> DataFrame:
     """``window_end, token, total``, where a token keeps a row (0 when absent) in every window
     from its first one to the last window holding any token.
 
-    The windows that a token is owed are generated in two steps, first every
+    Each sum is followed by zeros up to the token's next one, so only the sums are
+    shuffled and not the zeros. The windows are generated in two steps, first every
     ``span`` windows and then those in between, so no long list of them is held.
     """
     sums = sliding_counts(line_tokens(lines), "modified", ["token"], length, slide, alias="total")
-    sums = sums.select("window_end", "token", "total")
-    last = sums.agg(F.max("window_end").alias("last")).first()["last"]
-    if last is None:
+    sums = sums.select(F.unix_seconds("window_end").alias("_end"), "token", "total")
+    firsts = sums.groupBy("token").agg(F.min("_end").alias("_first"), F.max("_end").alias("_last"))
+    tokens, first, last = firsts.agg(F.count(F.lit(1)), F.sum("_first"), F.max("_last")).first()
+    if not tokens:
         return spark.createDataFrame([], "window_end TIMESTAMP, token STRING, total BIGINT")
-    firsts = sums.groupBy("token").agg(F.min("window_end").alias("_first"))
-    every = lambda start, end, seconds: F.explode(F.sequence(start, end, F.make_interval(secs=F.lit(seconds))))
-    last = F.lit(last).cast("timestamp")
-    spans = firsts.select("token", every("_first", last, slide * span).alias("_from"))
-    until = F.least(last, F.col("_from") + F.make_interval(secs=F.lit(slide * (span - 1))))
-    owed = spans.select("token", every("_from", until, slide).alias("window_end"))
-    joined = owed.join(sums, ["window_end", "token"], "left")
-    return joined.select("window_end", "token", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
+    tasks = ((tokens * last - first) // slide + tokens) // FILLED_ROWS + 1
+    following = F.lead("_end", 1, last + slide).over(Window.partitionBy("token").orderBy("_end"))
+    until = sums.withColumn("_until", following - slide)
+    every = lambda start, end, seconds: F.explode(F.sequence(start, end, F.lit(seconds).cast("bigint")))
+    spans = until.select("token", "total", "_end", "_until", every("_end", "_until", slide * span).alias("_from"))
+    spans = spans.repartition(tasks, "token", "_from")
+    filled = spans.select("token", "total", "_end", every("_from", F.least("_until", F.col("_from") + slide * (span - 1)), slide).alias("_at"))
+    total = F.when(F.col("_at") == F.col("_end"), F.col("total")).otherwise(0).cast("bigint")
+    return filled.select(F.timestamp_seconds("_at").alias("window_end"), "token", total.alias("total"))
 
 
 def window_key_sums_until_gone(lines: DataFrame, length: int = 20, slide: int = 10) -> DataFrame:
