@@ -65,9 +65,17 @@ def first_copies(lines: DataFrame) -> DataFrame:
     """A stream of landed lines, each (path, line_no) once, for jobs that never take back what they wrote.
 
     Of copies read together the one that landed first is kept; later ones are
-    dropped. A watched folder gives each file once and doesn't need this.
+    dropped. A watched folder gives each file once and doesn't need this. The
+    stream must be written in update mode: an aggregate in its state notes when
+    each line was read, and only lines first read in a micro-batch pass with it.
     """
-    return counting_copies(lines).where("revision = 0").select(*LINE_COLUMNS)
+    now = F.current_timestamp()  # one time for a whole micro-batch, also when it is repeated
+    read = lines.select(*LINE_COLUMNS, now.alias("_read"))
+    copies = read.groupBy("path", "line_no").agg(
+        F.min(F.struct("modified", "value")).alias("_copy"), F.min("_read").alias("_from"), F.max("_read").alias("_to")
+    )
+    new = copies.where((F.col("_from") == now) & (F.col("_to") == now))
+    return new.select("path", "line_no", "_copy.modified", "_copy.value")
 
 
 def line_changes(lines: DataFrame, folder: str, checkpoint: str, seconds: int = 5, available_now: bool = False) -> StreamingQuery:
